@@ -312,7 +312,7 @@ def silhouettes(labeled: DataFrame, labels: Sequence[str], columns: Sequence[str
     own = F.col("cluster") == F.col("own")
     g = p.groupBy(key, "labeling", "own").agg(
         F.max(F.when(own, F.col("size"))).alias("own_size"),
-        F.max(F.when(own, F.col("dist_sum") / (F.col("size") - 1))).alias("a"),
+        F.max(F.when(own & (F.col("size") > 1), F.col("dist_sum") / (F.col("size") - 1))).alias("a"),
         F.min(F.when(~own, F.col("dist_sum") / F.col("size"))).alias("b"))
     s = (F.when((F.col("own_size") <= 1) | F.col("b").isNull(), F.lit(0.0))
          .when(F.greatest("a", "b") == 0, F.lit(0.0))
