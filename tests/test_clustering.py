@@ -103,3 +103,15 @@ def test_segmentation_job_on_small_tables(spark, data_dir):
     k = seg["cluster"].nunique()
     assert 2 <= k <= 5
     assert set(seg["cluster"]) == set(range(k))
+
+
+def test_export_round_trip_is_exact(spark, data_dir):
+    import tempfile
+    base = os.path.join(data_dir, "sf0.001")
+    out = tempfile.mkdtemp(prefix="tillroll-export-")
+    back = segment_plans.export_segments(spark, base, out).toPandas().set_index("customer_id").sort_index()
+    seg = segment_plans.segment(segment_plans._trimmed(spark, base)).toPandas().set_index("customer_id").sort_index()
+    assert list(back.index) == list(seg.index)
+    for c in ("monetary", "frequency", "recency"):
+        assert (back[c].to_numpy() == seg[c].to_numpy()).all()
+    assert os.path.isdir(os.path.join(out, "summary"))

@@ -129,3 +129,19 @@ def segmentation_overview(spark: SparkSession, base_dir: str) -> DataFrame:
 def cluster_box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quartiles, whiskers and outliers per cluster and RFM feature."""
     return profiling.box_stats(_segmented(spark, base_dir), customers.RFM_FEATURES, by=["cluster"])
+
+
+EXPORT_SCHEMA = ("customer_id string, monetary double, frequency bigint, last_purchase_ts timestamp_ntz, "
+                 "recency bigint, cluster int, segment string, segment_description string")
+
+
+def export_segments(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the segmentation job, write its CSV outputs and read the customers file back.
+
+    Doubles are written with Spark's shortest round-trip text form, so the
+    values read back equal the values written.
+    """
+    out_dir = out_dir or shared_folder(spark, "segments")
+    segment_customers(spark, base_dir, out_dir)
+    back = spark.read.option("header", True).schema(EXPORT_SCHEMA).csv(f"{out_dir}/customers")
+    return back.select("customer_id", "monetary", "frequency", "recency", "cluster", "segment")
