@@ -4,10 +4,12 @@ simple outlooks."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.operators import outlook, series
+from tillroll.operators import models, outlook, series
 from tillroll.operators.cleaning import clean_sales_lines
 from tillroll.plans.lines import VALID_SALE_SQL
+from tillroll.session import materialize
 from tillroll.sources.tables import invoice_lines, series_points
 
 
@@ -289,3 +291,15 @@ SELECT series_key, recent_mean, forecast_mean,
        CASE WHEN recent_mean <> 0 THEN (forecast_mean / recent_mean - 1) * 100.0 END AS growth_pct
 FROM fm JOIN r USING (series_key)
 """
+
+
+def _linear(spark: SparkSession, base_dir: str) -> DataFrame:
+    split = materialize(_split(spark, base_dir))
+    wide = materialize(models.wide_scaled(split, series.standardize_features(split)))
+    return models.ols_predict(wide, models.ols_fit(wide))
+
+
+def linear_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Least-squares forecast of each series' test rows from its train rows."""
+    return (_linear(spark, base_dir).where(F.col("split") == "test")
+            .select("series_key", "day", F.col("sales").cast("double").alias("actual"), "predicted"))
