@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -83,14 +84,29 @@ def shared_folder(spark: SparkSession, name: str) -> str:
             raise RuntimeError(
                 "set tillroll.output.dir or spark.checkpoint.dir to a shared folder")
         return tempfile.mkdtemp(prefix=f"tillroll-{name}-")
-    path = f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application.
+
+    Functions that run inside tasks can then import it, whether or not it is
+    installed there.
+    """
+    context = spark.sparkContext
+    if context.applicationId in _SHIPPED:
+        return
+    here = os.path.dirname(os.path.abspath(__file__))
+    archive = shutil.make_archive(
+        os.path.join(tempfile.mkdtemp(prefix="tillroll-code-"), "tillroll"), "zip",
+        root_dir=os.path.dirname(here), base_dir=os.path.basename(here))
+    context.addPyFile(archive)
+    _SHIPPED.add(context.applicationId)
