@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import bpe, language, token_files, token_lengths, words
 from tillroll.llm.exact_duplicates import mark_duplicates
-from tillroll.llm.secrets import scan_secrets
+from tillroll.llm.near_duplicates import near_duplicates
+from tillroll.llm.secret_scan import scan_secrets
 from tillroll.llm.url_filter import judge_urls
 from tillroll.session import shared_folder
 
@@ -56,3 +57,8 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
                            words.tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     return language.predict_language(docs, model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's group of texts that share at least 85 % of their word triples."""
+    return near_duplicates(words.documents(spark, base_dir), size=3, percent=85)
