@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.words import without_ids
 from tillroll.session import materialize
 
 BLOCK_BYTES = 4096
@@ -60,6 +61,19 @@ def document_names(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
         span *= 2
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return (docs.where("doc_id is not null")
+            .select("doc_id", normalised(F.col("text")).alias("text")))
+
+
+def _groups(texts: DataFrame, block_bytes: int) -> DataFrame:
+    """doc_id, keep_id and group_size of every document."""
+    named = document_names(texts, block_bytes)
+    groups = named.groupBy("n_bytes", "name").agg(F.max("doc_id").alias("keep_id"),
+                                                  F.count("*").alias("group_size"))
+    return named.join(groups, ["n_bytes", "name"]).select("doc_id", "keep_id", "group_size")
+
+
 def mark_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Group documents whose texts are equal apart from the case of A to Z.
 
@@ -72,12 +86,13 @@ def mark_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFram
     left out.  An empty table gives no rows, and columns other than doc_id and
     text are not read.
     """
-    texts = (docs.where("doc_id is not null")
-             .select("doc_id", normalised(F.col("text")).alias("text")))
-    named = document_names(texts, block_bytes)
-    groups = named.groupBy("n_bytes", "name").agg(F.max("doc_id").alias("keep_id"),
-                                                  F.count("*").alias("group_size"))
+    texts = _texts(docs)
     digests = texts.select("doc_id", F.sha2("text", 256).alias("text_sha256"))
-    return (named.join(groups, ["n_bytes", "name"]).join(digests, "doc_id")
-            .select("doc_id", "keep_id", "group_size",
-                    (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256"))
+    return _groups(texts, block_bytes).join(digests, "doc_id").select(
+        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+        "text_sha256")
+
+
+def drop_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Rows of the documents that stay, with all their columns."""
+    return without_ids(docs, _groups(_texts(docs), block_bytes).where("doc_id != keep_id"))

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import base64
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 import regex
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm import words
@@ -205,6 +205,22 @@ class Scorer:
             yield self.model.languages[best], float(1 / np.exp(logs - logs[best]).sum())
 
 
+def language_of(spark: SparkSession, model: LanguageModel) -> Callable[[str], Column]:
+    """A function of a text column that gives a struct of lang_pred and score."""
+    shared = words.to_workers(spark, model)
+    key = f"language-{uuid.uuid4()}"
+
+    @F.pandas_udf("lang_pred string, score double")
+    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        scorer = words.once_per_worker(key, lambda: Scorer(shared.value))
+        for texts in batches:
+            found = [x for part in words.bounded([t or "" for t in texts])
+                     for x in scorer.predict(part)]
+            yield pd.DataFrame(found, columns=["lang_pred", "score"])
+
+    return predict
+
+
 def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Language of every whole text: doc_id, lang_pred, score (0 to 1).
 
@@ -213,16 +229,14 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     by name.  Repeated rows give repeated results, an empty table an empty one,
     and columns other than doc_id and text are not read.
     """
-    shared = words.to_workers(docs.sparkSession, model)
-    key = f"language-{uuid.uuid4()}"
+    found = language_of(docs.sparkSession, model)("text")
+    return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = words.once_per_worker(key, lambda: Scorer(shared.value))
-        for rows, texts in words.text_batches(batches):
-            found = list(scorer.predict(texts))
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": rows.column("doc_id"), "lang_pred": [x for x, _ in found],
-                "score": pa.array([s for _, s in found], pa.float64())})
-
-    return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, lang_pred string, score double")
+
+def drop_unreadable(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Rows whose language is known to the model, with all their columns.
+
+    Null texts and texts without a letter go; if the model knows no language,
+    every row goes.
+    """
+    return docs.where(language_of(docs.sparkSession, model)("text")["lang_pred"] != UNKNOWN)

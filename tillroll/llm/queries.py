@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import bpe, language, token_files, token_lengths, words
+from tillroll.llm.benchmark_leaks import find_leaks
 from tillroll.llm.exact_duplicates import mark_duplicates
 from tillroll.llm.near_duplicates import near_duplicates
+from tillroll.llm.repeated_passages import remove_repeats
 from tillroll.llm.secret_scan import scan_secrets
 from tillroll.llm.url_filter import judge_urls
 from tillroll.session import shared_folder
@@ -62,3 +64,14 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document's group of texts that share at least 85 % of their word triples."""
     return near_duplicates(words.documents(spark, base_dir), size=3, percent=85)
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document without passages of 100 bytes that occur earlier."""
+    return remove_repeats(words.documents(spark, base_dir), keep_text=False)
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Benchmark items found in documents, reworded ones included."""
+    return find_leaks(words.documents(spark, base_dir),
+                      spark.read.parquet(f"{base_dir.rstrip('/')}/benchmark.parquet"))

@@ -96,14 +96,25 @@ def once_per_worker(key: str, make: Callable[[], object]):
     return _WORKER[key]
 
 
-def text_batches(batches: Iterable[pa.RecordBatch], chars: int = 4_000_000
-                 ) -> Iterable[tuple[pa.RecordBatch, list[str]]]:
-    """Rows with their texts (null as empty), about ``chars`` characters at a time."""
+def bounded(texts: list[str], chars: int = 4_000_000) -> Iterable[list[str]]:
+    """Consecutive texts, about ``chars`` characters at a time."""
+    start = size = 0
+    for end, text in enumerate(texts, 1):
+        size += len(text)
+        if size >= chars or end == len(texts):
+            yield texts[start:end]
+            start, size = end, 0
+
+
+def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterable[tuple[pa.RecordBatch, list[str]]]:
+    """Rows with their texts (null as empty), in parts of bounded size."""
     for batch in batches:
-        texts = [t or "" for t in batch.column("text").to_pylist()]
-        start = size = 0
-        for end, text in enumerate(texts, 1):
-            size += len(text)
-            if size >= chars or end == len(texts):
-                yield batch.slice(start, end - start), texts[start:end]
-                start, size = end, 0
+        start = 0
+        for texts in bounded([t or "" for t in batch.column("text").to_pylist()]):
+            yield batch.slice(start, len(texts)), texts
+            start += len(texts)
+
+
+def without_ids(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """All columns of the rows whose doc_id is not in ``gone``; rows without one stay."""
+    return docs.join(gone.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
