@@ -1,16 +1,18 @@
 """Judge URLs by rules first, else by a model of their characters.
 
 The model is a logistic regression on hashed character n-grams of host and path.
-It is trained from the small labelled table below; scoring is a sum of weights
-inside the scan, without a shuffle.
+It is trained from the small labelled table below; scoring happens inside the scan,
+without a shuffle.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,31 +116,28 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
-def hashed_grams(host: Column, path: Column) -> Column:
-    """Buckets of the distinct character n-grams of host and path, told apart by a prefix."""
-    def grams(text: Column, tag: str, n: int) -> Column:
+def grams(host: Column, path: Column) -> Column:
+    """Character n-grams of host and path, told apart by their first letter."""
+    def cut(text: Column, tag: str, n: int) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1)))
-        return F.transform(starts, lambda i: F.pmod(
-            F.xxhash64(F.lit(tag), F.substring(text, i, F.lit(n))), F.lit(FEATURES)).cast("int"))
+        return F.transform(starts, lambda i: F.concat(F.lit(tag), F.substring(text, i, F.lit(n))))
 
     framed = F.concat(F.lit("^"), host, F.lit("$"))
-    return F.array_distinct(F.concat(*(grams(text, tag, n) for n in GRAM_LENGTHS
-                                       for text, tag in ((framed, "host"), (path, "path")))))
+    return F.concat(*(cut(text, tag, n) for n in GRAM_LENGTHS
+                      for text, tag in ((framed, "h"), (path, "p"))))
 
 
-def train_weights(spark: SparkSession, wanted=WANTED_URLS,
-                  unwanted=UNWANTED_URLS) -> tuple[float, list[float]]:
-    """Intercept and one weight per bucket; positive sums speak for blocking."""
-    table = spark.createDataFrame([(u, 0.0) for u in wanted] + [(u, 1.0) for u in unwanted],
-                                  "url string, label double")
+def train_model(spark: SparkSession, wanted=WANTED_URLS, unwanted=UNWANTED_URLS) -> PipelineModel:
+    """Logistic regression on the hashed ``grams``; label 1 is unwanted."""
     url = F.col("url")
-    buckets = hashed_grams(host_of(url), path_of(url))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(FEATURES - 1)),
-                        lambda k: F.array_contains("buckets", k).cast("double"))
-    rows = table.select("label", buckets.alias("buckets")).select(
-        "label", array_to_vector(dense).alias("features"))
-    model = LogisticRegression(regParam=0.001, standardization=False).fit(rows.coalesce(1))
-    return model.intercept, model.coefficients.toArray().tolist()
+    table = spark.range(1).select(F.explode(F.array(
+        *(F.struct(F.lit(u).alias("url"), F.lit(label).alias("label"))
+          for urls, label in ((wanted, 0.0), (unwanted, 1.0)) for u in urls))).alias("x"))
+    rows = table.select("x.*").select("label", grams(host_of(url), path_of(url)).alias("grams"))
+    hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features")
+    fitted = LogisticRegression(regParam=0.001, standardization=False).fit(
+        hashing.transform(rows).coalesce(1))
+    return PipelineModel([hashing, fitted])
 
 
 def matching_rule(host: Column, path: Column, rules: tuple[UrlRule, ...], value) -> Column:
@@ -162,14 +161,11 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES) -> DataFram
     empty frame.  Repeated rows give repeated results, an empty table an empty
     one, and columns other than page_id and url are not read.
     """
-    intercept, weights = train_weights(pages.sparkSession)
     url, host, path = F.col("url"), F.col("host"), F.col("path")
     cut = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"))
-    table = F.array(*map(F.lit, weights))
-    total = F.aggregate(hashed_grams(host, path), F.lit(intercept),
-                        lambda s, k: s + F.element_at(table, k + 1))
-    score = 1 / (1 + F.exp(-total))
-    return cut.select(
+    judged = train_model(pages.sparkSession).transform(cut.withColumn("grams", grams(host, path)))
+    score = vector_to_array("probability")[1]
+    return judged.select(
         "page_id", "host", "path",
         matching_rule(host, path, rules, lambda r: r.host + r.path).alias("rule"),
         F.coalesce(matching_rule(host, path, rules, lambda r: r.verdict),
