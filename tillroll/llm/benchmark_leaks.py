@@ -11,6 +11,7 @@ common subsequence of words, and, if much was reworded, by the item's answer.
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from itertools import repeat
 from typing import NamedTuple
@@ -25,10 +26,8 @@ from tillroll.llm import words
 # Words in a passage, and from one to the next in documents and in items.
 PASSAGE, DOCUMENT_STEP, ITEM_STEP = 12, 6, 3
 DIMENSIONS = 64
-# Least cosine in the latent space for a candidate.
+# Least cosine for a candidate; words of no item count against a passage.
 CANDIDATE = 0.6
-# A passage in which words of no item weigh more than this is not like any item.
-FOREIGN = 0.6
 # Share of an item's words that a leak has in order; reworded ones need the answer too.
 SAME, REWORDED, ANSWERED = 0.75, 0.5, 0.75
 # Items that are searched in one pass over the documents; bounds what tasks receive.
@@ -126,30 +125,38 @@ class Matcher:
 
     def __init__(self, items: list[Item], vocabulary: dict[bytes, int], weight: np.ndarray,
                  basis: np.ndarray):
-        self.items, self.vocabulary, self.weight = items, vocabulary, weight.astype(np.float32)
+        self.items, self.vocabulary = items, vocabulary
+        # A word of no item weighs as much as those of items do on average.
+        self.squares = np.r_[weight[:-1], weight[:-1].mean()] ** 2
         # What a term adds to a passage; words of no item add nothing.
         self.latent = np.vstack([basis * weight[:-1, None], np.zeros(basis.shape[1])]
                                 ).astype(np.float32)
-        rows, self.number, self.start = item_vectors(items, vocabulary, weight)
+        self.counts = [Counter(i.words) for i in items]
+        rows, number, self.start = item_vectors(items, vocabulary, weight)
+        self.first = np.searchsorted(number, np.arange(len(items)))
+        self.last = np.searchsorted(number, np.arange(len(items)), "right")
         rows = rows @ basis
         self.rows = (rows / np.maximum(np.linalg.norm(rows, axis=1), 1e-12)[:, None]
                      ).astype(np.float32)
 
     def near(self, ids: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
-        """(first word, item number, its first word, cosine) of passages close to each other."""
+        """(first word, item number, its first word, cosine) of passages close to an item's best."""
         starts = np.array(passage_starts(len(ids), DOCUMENT_STEP))
-        weight = np.cumsum(np.r_[0, self.weight[ids] ** 2])
-        foreign = np.cumsum(np.r_[0, np.where(ids < 0, self.weight[-1] ** 2, 0)])
+        every = np.cumsum(np.r_[0, self.squares[ids]])
+        known = np.cumsum(np.r_[0, np.where(ids < 0, 0, self.squares[ids])])
         ends = np.minimum(starts + PASSAGE, len(ids))
-        starts = starts[foreign[ends] - foreign[starts] <= FOREIGN * (weight[ends] - weight[starts])]
+        share = np.sqrt((known[ends] - known[starts]) / (every[ends] - every[starts]))
+        starts, share = starts[share >= CANDIDATE], share[share >= CANDIDATE]
         padded = np.r_[ids, np.full(PASSAGE, -1)]
         for k in range(0, len(starts), 2_000):
             part = starts[k:k + 2_000]
             rows = self.latent[padded[part[:, None] + np.arange(PASSAGE)]].sum(axis=1)
             rows /= np.maximum(np.linalg.norm(rows, axis=1), 1e-12)[:, None]
-            cosine = rows @ self.rows.T
-            for i, j in zip(*np.nonzero(cosine >= CANDIDATE)):
-                yield int(part[i]), int(self.number[j]), int(self.start[j]), float(cosine[i, j])
+            cosine = rows @ self.rows.T * share[k:k + 2_000, None]
+            best = np.maximum.reduceat(cosine, self.first, axis=1)
+            for i, j in zip(*(x.tolist() for x in np.nonzero(best >= CANDIDATE))):
+                at = self.first[j] + cosine[i, self.first[j]:self.last[j]].argmax()
+                yield int(part[i]), j, int(self.start[at]), float(best[i, j])
 
     def leaks(self, text: str) -> Iterator[tuple[int, float, float]]:
         """(item_id, share of its words found in order, cosine) of every item in a text."""
@@ -168,6 +175,9 @@ class Matcher:
                 continue
             seen.add((i, first // slack))
             stretch = own[first:at - offset + len(item.words) + slack]
+            shared = self.counts[i].keys() & stretch
+            if sum(map(self.counts[i].__getitem__, shared)) < REWORDED * len(item.words):
+                continue  # too few of its words, in whatever order
             share = common_in_order(item.words, stretch) / len(item.words)
             if share < SAME and (share < REWORDED or not item.answer or ANSWERED * len(
                     item.answer) > common_in_order(item.answer, stretch)):
@@ -178,7 +188,7 @@ class Matcher:
 
 
 def document_weights(docs: DataFrame, vocabulary: dict[bytes, int]) -> np.ndarray:
-    """Inverse document frequency of each term over all documents, and of an unseen word."""
+    """Inverse document frequency of each term over all documents, then that of an unseen one."""
     shared = words.to_workers(docs.sparkSession, vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
