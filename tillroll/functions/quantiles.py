@@ -8,7 +8,7 @@ per-task memory does not grow with a group:
 
 1. Collapse equal values to ``(value, weight)`` with a map-side combined
    aggregate, so a hot value is one row.
-2. Cut each group's value range into ``buckets`` pieces at approximate
+2. Cut each group's distinct values into ``buckets`` pieces at approximate
    quantiles (a fixed-size sketch per group).
 3. Count the weight in every bucket (a small table) and take running sums, so
    the bucket that holds each wanted rank is known.
@@ -16,7 +16,8 @@ per-task memory does not grow with a group:
 
 Quantiles use linear interpolation between order statistics at 0-based
 position ``q * (n - 1)`` (NumPy's and pandas' default).  NULL and NaN values
-are skipped.
+are skipped.  Groups are meant to be few (columns, clusters, segments): their
+edges are broadcast, so that a large group stays spread over all tasks.
 """
 
 from __future__ import annotations
@@ -29,14 +30,11 @@ from pyspark.sql import functions as F
 from tillroll.functions.expr import join_null_safe
 
 DEFAULT_BUCKETS = 256
-# Groups up to this many values use Spark's exact in-memory ``percentile``;
-# the size is checked first, so one task never holds more than this.
-SMALL_GROUP = 100_000
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
                     by: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS,
-                    with_count: bool = False, small_group: int = SMALL_GROUP) -> DataFrame:
+                    with_count: bool = False) -> DataFrame:
     """One row per group of ``by`` with one column per entry of ``probs``.
 
     ``probs`` maps output column names to probabilities in [0, 1].  With
@@ -53,23 +51,14 @@ def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
     base = (df.select(*by, x.alias("_x"))
             .where(F.col("_x").isNotNull() & ~F.isnan("_x")))
 
-    sizes = base.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    largest = sizes.agg(F.max("_n")).first()[0] or 0
-    if largest <= small_group:
-        agg = [F.percentile("_x", float(p)).alias(name) for name, p in probs.items()]
-        if with_count:
-            agg.append(F.count(F.lit(1)).alias("n"))
-        result = base.groupBy(*by).agg(*agg)
-        return result.drop("_all") if whole else result
-
     # 1. equal values collapse to one weighted row
     vc = base.groupBy(*by, "_x").agg(F.count(F.lit(1)).alias("_w"))
 
     # 2. per-group bucket edges from a bounded sketch, plus the exact count
     edges_at = [i / buckets for i in range(1, buckets)]
-    edges = (base.groupBy(*by)
-             .agg(F.percentile_approx("_x", edges_at, 10 * buckets).alias("_edges"),
-                  F.count(F.lit(1)).alias("_n")))
+    edges = F.broadcast(vc.groupBy(*by).agg(
+        F.percentile_approx("_x", edges_at, 10 * buckets).alias("_edges"),
+        F.sum("_w").alias("_n")))
     vcb = join_null_safe(vc, edges, by).withColumn(
         "_b", F.size(F.filter("_edges", lambda e: e < F.col("_x"))))
 
@@ -88,13 +77,14 @@ def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
                .withColumn("_side", F.explode(F.array(F.lit("lo"), F.lit("hi"))))
                .withColumn("_r", F.when(F.col("_side") == "lo", F.floor("_pos"))
                            .otherwise(F.ceil("_pos")).cast("bigint")))
-    located = (join_null_safe(targets, per_bucket, by)
-               .where((F.col("_before") <= F.col("_r"))
-                      & (F.col("_r") < F.col("_before") + F.col("_bw")))
-               .select(*by, "_q", "_pos", "_side", "_r", "_b", "_before"))
+    located = F.broadcast(
+        join_null_safe(targets, per_bucket, by)
+        .where((F.col("_before") <= F.col("_r"))
+               & (F.col("_r") < F.col("_before") + F.col("_bw")))
+        .select(*by, "_q", "_pos", "_side", "_r", "_b", "_before"))
 
     # 4. sort only the buckets that hold a wanted rank
-    hit = located.select(*by, "_b").distinct()
+    hit = F.broadcast(located.select(*by, "_b").distinct())
     wc = Window.partitionBy(*by, "_b").orderBy("_x").rowsBetween(Window.unboundedPreceding, 0)
     ranked = (join_null_safe(vcb, hit, by + ["_b"], "left_semi")
               .withColumn("_cum", F.sum("_w").over(wc)))

@@ -138,12 +138,15 @@ def density_by_group(df: DataFrame, columns: Sequence[str], by: str = "cluster",
 def sample_rows(df: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
     """Exactly ``min(n, rows)`` rows, uniformly without replacement.
 
-    Every row draws an independent uniform key and the ``n`` smallest keys
-    win; ``orderBy().limit()`` is a distributed top-k, so only ``n`` rows per
-    partition reach the final merge.  The same seed and input layout give
-    the same rows.
+    Equal rows are counted and their copies numbered; the ``n`` smallest hashes of
+    seed, row and copy win.  The same seed therefore gives the same rows however
+    the table is split into files.  ``orderBy().limit()`` is a distributed top-k, so
+    only ``n`` rows per partition reach the final merge.
     """
-    return df.withColumn("_key", F.rand(seed)).orderBy("_key").limit(n).drop("_key")
+    copies = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+              .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))))
+    key = F.xxhash64(F.lit(seed), "_copy", *df.columns)
+    return copies.orderBy(key, "_copy", *df.columns).limit(n).select(*df.columns)
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:

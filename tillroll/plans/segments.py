@@ -3,8 +3,8 @@
 The whole job (``segment_customers``) runs clean lines -> customer RFM ->
 sequential IQR trim -> z-scores -> k sweep (k = 2..10, ten restarts each, all
 fitted in the same passes) -> chosen k -> nearest-centroid clusters -> named
-segments, and writes the segmented customers and the segment summary as
-headered CSV.  The reports below all start from the segmented customers.
+segments, and writes the segmented customers, their summary and the audits of
+the run as headered CSV.  The reports below all start from the segmented customers.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import clustering, customers, profiling, segments
-from tillroll.operators.cleaning import clean_segmentation_lines
+from tillroll.operators.cleaning import clean_segmentation_lines, cleaning_audit
 from tillroll.session import materialize, shared_folder
 from tillroll.sources.tables import invoice_lines
 
@@ -56,25 +56,60 @@ def choose_k(spark: SparkSession, base_dir: str) -> DataFrame:
     return clustering.choose_k(k_sweep(spark, base_dir))
 
 
-def segment(trimmed: DataFrame, ks=range(2, 11), cap: int = 5) -> DataFrame:
-    """Trimmed customers with cluster, segment and description, k chosen by silhouette."""
-    scaled = _scaled(trimmed)
-    sweep, labeled, _ = clustering.k_sweep(scaled, ks)
+def segment_with_sweep(trimmed: DataFrame, ks=range(2, 11), cap: int = 5
+                       ) -> tuple[DataFrame, DataFrame]:
+    """Trimmed customers with cluster, segment and description, and the sweep that chose k.
+
+    With fewer than two customers there is no k to choose; all are in cluster 0.
+    """
+    sweep, labeled, _ = clustering.k_sweep(_scaled(trimmed), ks)
     sweep = materialize(sweep)
-    k = clustering.choose_k(sweep).first()["chosen_k"]
-    clusters = labeled.select("customer_id", F.col(f"k{k}").alias("cluster"))
-    with_cluster = trimmed.join(clusters, "customer_id")
+    k = clustering.choose_k(sweep, cap).first()["chosen_k"]
+    if k is None:
+        with_cluster = trimmed.withColumn("cluster", F.lit(0))
+    else:
+        clusters = labeled.select("customer_id", F.col(f"k{k}").alias("cluster"))
+        with_cluster = trimmed.join(clusters, "customer_id")
     labels = segments.label_clusters(with_cluster)
-    return materialize(segments.attach_segments(with_cluster, labels).select(*SEGMENT_COLUMNS))
+    found = segments.attach_segments(with_cluster, labels).select(*SEGMENT_COLUMNS)
+    return materialize(found), sweep
+
+
+def segment(trimmed: DataFrame, ks=range(2, 11), cap: int = 5) -> DataFrame:
+    """Trimmed customers with cluster, segment and description, k chosen by silhouette."""
+    return segment_with_sweep(trimmed, ks, cap)[0]
+
+
+# Blanks around a text and quotes within it come back as they were written.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False}
+
+
+def segment_lines(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Segment the customers of invoice lines and write every report of the run.
+
+    Headered CSV folders under ``out_dir``: customers, summary, k_sweep (inertia and
+    silhouette), cleaning_audit (rows removed per rule) and outlier_audit (customers
+    removed per step).
+    """
+    rfm = materialize(customers.rfm(clean_segmentation_lines(lines)))
+    found, sweep = segment_with_sweep(materialize(customers.iqr_filter_sequential(rfm)))
+    reports = {"customers": found, "summary": segments.segment_summary(found), "k_sweep": sweep,
+               "cleaning_audit": cleaning_audit(lines).where("profile = 'segmentation'"),
+               "outlier_audit": customers.outlier_audit(rfm)}
+    for name, report in reports.items():
+        report.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{out_dir}/{name}")
+    return found
 
 
 def segment_customers(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Whole segmentation job; writes customers and summary as headered CSV under ``out_dir``."""
-    seg = segment(_trimmed(spark, base_dir))
-    out_dir = out_dir or shared_folder(spark, "segments")
-    seg.write.mode("overwrite").option("header", True).csv(f"{out_dir}/customers")
-    segments.segment_summary(seg).write.mode("overwrite").option("header", True).csv(f"{out_dir}/summary")
-    return seg
+    """Whole segmentation job; writes customers and reports as headered CSV under ``out_dir``."""
+    return segment_lines(invoice_lines(spark, base_dir), out_dir or shared_folder(spark, "segments"))
+
+
+def cluster_density(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Smoothed density curve of each RFM feature per cluster."""
+    return profiling.density_by_group(_segmented(spark, base_dir), customers.RFM_FEATURES, "cluster")
 
 
 def _segmented(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -143,5 +178,5 @@ def export_segments(spark: SparkSession, base_dir: str, out_dir: str | None = No
     """
     out_dir = out_dir or shared_folder(spark, "segments")
     segment_customers(spark, base_dir, out_dir)
-    back = spark.read.option("header", True).schema(EXPORT_SCHEMA).csv(f"{out_dir}/customers")
+    back = spark.read.options(**CSV_OPTIONS).schema(EXPORT_SCHEMA).csv(f"{out_dir}/customers")
     return back.select("customer_id", "monetary", "frequency", "recency", "cluster", "segment")
