@@ -19,7 +19,7 @@ def test_forward_pass_sums_every_segmentation():
                    for k in range(1, len(text) + 1) if text[:k] in pieces or k == 1)
 
     texts = [" abba", " a", " xab", " babab"]
-    lattice = language.Lattice(pieces, texts)
+    lattice = language.Lattice(language.PieceTable(pieces), texts)
     found = lattice.whole(lattice.forward(chance))[:, 0]
     assert np.allclose(found, [by_hand(t) for t in texts])
 

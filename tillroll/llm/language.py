@@ -49,28 +49,65 @@ def vocabulary(ranked_tokens: str) -> list[str]:
     return sorted(pieces)
 
 
+def _codes(texts: list[str]) -> np.ndarray:
+    """Code points, one text a row, with zeros after its end."""
+    width = max(map(len, texts), default=0) or 1
+    return np.array(texts, f"U{width}").view(np.uint32).reshape(len(texts), width)
+
+
+def _longer(hashes: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Hashes of strings that are one letter longer."""
+    x = (hashes ^ (codes + np.uint64(1))) * np.uint64(0x9E3779B97F4A7C15)
+    return x ^ (x >> np.uint64(32))
+
+
+class PieceTable:
+    """Numbers of pieces by hash; pieces that share a slot go on to the next level."""
+
+    _SHIFT = np.uint64(44)  # leaves 20 bits for the slot
+
+    def __init__(self, pieces: dict[str, int]):
+        self.size, self.levels = len(pieces), []
+        codes, lengths = _codes(list(pieces)), np.array(list(map(len, pieces)), int)
+        hashes = np.zeros(len(pieces), np.uint64)
+        for k in range(codes.shape[1] if pieces else 0):
+            hashes = np.where(k < lengths, _longer(hashes, codes[:, k]), hashes)
+        numbers = np.array(list(pieces.values()), np.int32)
+        while len(hashes):
+            slots, first = np.unique(self._slots(hashes, len(self.levels)), return_index=True)
+            held = np.zeros(1 << 20, np.uint64), np.zeros(1 << 20, np.int32)
+            held[0][slots], held[1][slots] = hashes[first], numbers[first]
+            self.levels.append(held)
+            hashes, numbers = np.delete(hashes, first), np.delete(numbers, first)
+
+    def _slots(self, hashes: np.ndarray, level: int) -> np.ndarray:
+        return (hashes * np.uint64(2 * level + 1)) >> self._SHIFT
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each hashed string, 0 where it is no piece."""
+        found = np.zeros(hashes.shape, np.int32)
+        for level, (keys, numbers) in enumerate(self.levels):
+            slots = self._slots(hashes, level)
+            found += np.where(keys[slots] == hashes, numbers[slots], 0)
+        return found
+
+
 class Lattice:
     """Every piece at every position of a batch of words."""
 
-    def __init__(self, pieces: dict[str, int], texts: list[str]):
-        n = len(texts)
-        self.lengths = np.fromiter(map(len, texts), np.int64, n)
-        width = int(self.lengths.max(initial=1))
+    def __init__(self, pieces: PieceTable, texts: list[str]):
+        self.lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+        codes = _codes(texts)
+        n, width = codes.shape
         # Piece that ends before position e + 1 and has length l + 1; 0 where there is none.
         self.piece = np.zeros((n, width, _LONGEST_PIECE), np.int32)
-        find, flat = pieces.get, []
-        for i, text in enumerate(texts):
-            for e in range(1, len(text) + 1):
-                for start in range(max(0, e - _LONGEST_PIECE), e):
-                    p = find(text[start:e])
-                    if p:
-                        flat.append((i, e - 1, e - start - 1, p))
-        if flat:
-            i, e, size, p = np.array(flat).T
-            self.piece[i, e, size] = p
+        hashes = np.zeros((n, width), np.uint64)
+        for size in range(min(width, _LONGEST_PIECE)):
+            hashes = _longer(hashes[:, :width - size], codes[:, size:])
+            self.piece[:, size:, size] = pieces.find(hashes)
         # A letter that is no piece of its own still has to be passed.
         inside = np.arange(width) < self.lengths[:, None]
-        self.piece[:, :, 0][(self.piece[:, :, 0] == 0) & inside] = len(pieces) + 1
+        self.piece[:, :, 0][(self.piece[:, :, 0] == 0) & inside] = pieces.size + 1
 
     def forward(self, chance: np.ndarray) -> np.ndarray:
         """Probability of each prefix: words x positions x languages."""
@@ -143,13 +180,14 @@ def train(docs: DataFrame, ranked_tokens: str, documents: int = TRAINING_DOCUMEN
     values of ``lang``; with none, the model knows no language.
     """
     pieces = {p: i for i, p in enumerate(vocabulary(ranked_tokens), 1)}
+    table = PieceTable(pieces)
     counts = sample_words(docs, documents, most_words).toPandas()
     languages = sorted(counts["lang"].unique())
     columns = []
     for language in languages:
         own = counts[counts["lang"] == language]
         cut = [(s, n) for w, n in zip(own["word"], own["n"]) for s in stretches(w)]
-        lattice = Lattice(pieces, [s for s, _ in cut])
+        lattice = Lattice(table, [s for s, _ in cut])
         times = np.array([n for _, n in cut], float)
         chance = np.full((len(pieces) + 2, 1), 1 / (len(pieces) + 2))
         chance[0] = 0
@@ -167,7 +205,7 @@ class Scorer:
     """Log-probabilities of whole texts, with every distinct word scored once."""
 
     def __init__(self, model: LanguageModel):
-        self.model = model
+        self.model, self.table = model, PieceTable(model.pieces)
         self.scores = np.empty((0, len(model.languages)))
         self.rows = words.PieceCache(self._score)
 
@@ -175,12 +213,14 @@ class Scorer:
         """Rows of ``scores`` for blank-free pieces of text; -1 for those without letters."""
         found = [_WORD.findall(p.lower()) for p in new]
         cut = [s for ws in found for w in ws for s in stretches(w)]
-        logs = [np.zeros((0, len(self.model.languages)))]
+        logs = np.zeros((len(cut), len(self.model.languages)))
+        # Stretches of like length together keep the lattices narrow.
+        order = np.argsort([len(c) for c in cut], kind="stable")
         for k in range(0, len(cut), 5_000):
-            lattice = Lattice(self.model.pieces, cut[k:k + 5_000])
-            logs.append(np.log(lattice.whole(lattice.forward(self.model.chance))))
-        sums = np.vstack([np.zeros((1, len(self.model.languages))),
-                          np.cumsum(np.vstack(logs), axis=0)])
+            part = order[k:k + 5_000]
+            lattice = Lattice(self.table, [cut[i] for i in part])
+            logs[part] = np.log(lattice.whole(lattice.forward(self.model.chance)))
+        sums = np.vstack([np.zeros((1, len(self.model.languages))), np.cumsum(logs, axis=0)])
         sizes = np.array([sum(len(stretches(w)) for w in ws) for ws in found])
         ends = np.cumsum(sizes)
         first = len(self.scores)

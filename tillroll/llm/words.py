@@ -20,8 +20,8 @@ from tillroll.session import ship_library
 _DOUBLE_SPACE = re.compile(r"\s\s")
 _SAFE_CUT = re.compile(r"(?<=\S)(?= )|(?= \S)")
 
-# Distinct pieces a worker remembers before it starts afresh (about 100 MB).
-CACHE_PIECES = 600_000
+# Distinct pieces a worker remembers before it starts afresh (about 50 MB).
+CACHE_PIECES = 300_000
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -90,13 +90,17 @@ _WORKER: dict[str, object] = {}
 
 
 def once_per_worker(key: str, make: Callable[[], object]):
-    """An object that later tasks in the same worker process find again."""
+    """An object that later tasks in the same worker process find again.
+
+    A worker keeps one such object at a time, so memory doesn't grow from job to job.
+    """
     if key not in _WORKER:
+        _WORKER.clear()
         _WORKER[key] = make()
     return _WORKER[key]
 
 
-def bounded(texts: list[str], chars: int = 4_000_000) -> Iterable[list[str]]:
+def bounded(texts: list[str], chars: int = 2_000_000) -> Iterable[list[str]]:
     """Consecutive texts, about ``chars`` characters at a time."""
     start = size = 0
     for end, text in enumerate(texts, 1):
