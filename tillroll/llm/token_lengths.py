@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillroll.llm import words
+from tillroll.llm.tables import stored
 
 # Lengths are summed in ranges of this many tokens, then over the ranges.
 _RANGE = 4096
@@ -57,9 +58,10 @@ def length_table(lengths: DataFrame) -> DataFrame:
     and truncated_tokens = tokens_within + L * documents_longer.  An empty table
     gives no rows; nulls in ``n_tokens`` are ignored.
     """
-    counts = (lengths.where("n_tokens is not null").groupBy("n_tokens")
-              .agg(F.count("*").alias("n"))
-              .withColumn("part", F.floor(F.col("n_tokens") / _RANGE)))
+    # Read three times below, so stored: texts are encoded once.
+    counts = stored(lengths.where("n_tokens is not null").groupBy("n_tokens")
+                    .agg(F.count("*").alias("n"))
+                    .withColumn("part", F.floor(F.col("n_tokens") / _RANGE)))
     above = Window.orderBy(F.desc("part")).rowsBetween(Window.unboundedPreceding, -1)
     parts = (counts.groupBy("part")
              .agg(F.sum("n").alias("docs"), F.sum(F.col("n") * F.col("n_tokens")).alias("tokens"))
