@@ -21,6 +21,7 @@ from __future__ import annotations
 import hashlib
 import io
 import json
+import os
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -36,6 +37,7 @@ from tillroll.llm import words
 from tillroll.session import shuffle_partitions
 
 _TRAILER = 8  # bytes that hold the length of the JSON description before them
+_ROWS = 500  # texts that a task turns into Python strings at once
 _SHARDS = "file string, first_doc_id long, n_documents long, n_tokens long"
 
 
@@ -173,13 +175,14 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str,
     width = 2 if max(Tokenizer.from_str(tokenizer_json).get_vocab_size() - 1, end_id) < 1 << 16 else 4
 
     def make() -> words.PieceCache:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; threads cost memory
         tokenizer = Tokenizer.from_str(shared.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
 
         def encode(new: list[str]) -> Iterator[bytes]:
-            for k in range(0, len(new), 50_000):
-                for x in tokenizer.encode_batch_fast(new[k:k + 50_000], add_special_tokens=False):
+            for k in range(0, len(new), 2_000):
+                for x in tokenizer.encode_batch_fast(new[k:k + 2_000], add_special_tokens=False):
                     yield b"".join([i.to_bytes(width, "little") for i in x.ids])
 
         return words.PieceCache(encode)
@@ -187,7 +190,8 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = words.once_per_worker(f"files{width}{digest}", make)
         end, out, doc_ids, sizes = end_id.to_bytes(width, "little"), None, [], []
-        for rows, texts in words.text_batches(batches):
+        parts = (b.slice(k, _ROWS) for b in batches for k in range(0, b.num_rows, _ROWS))
+        for rows, texts in words.text_batches(parts):
             if out is None:
                 store, path = open_store(folder)
                 store.create_dir(path, recursive=True)
