@@ -9,6 +9,7 @@ from tillroll.llm import bpe, language, token_files, token_lengths, words
 from tillroll.llm.benchmark_leaks import find_leaks
 from tillroll.llm.exact_duplicates import mark_duplicates
 from tillroll.llm.near_duplicates import near_duplicates
+from tillroll.llm.near_vectors import near_vectors
 from tillroll.llm.repeated_passages import remove_repeats
 from tillroll.llm.secret_scan import scan_secrets
 from tillroll.llm.url_filter import judge_urls
@@ -75,3 +76,8 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Benchmark items found in documents, reworded ones included."""
     return find_leaks(words.documents(spark, base_dir),
                       spark.read.parquet(f"{base_dir.rstrip('/')}/benchmark.parquet"))
+
+
+def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each embedding's links to others of its label with a cosine of 0.98 or more, and its group."""
+    return near_vectors(spark.read.parquet(f"{base_dir.rstrip('/')}/embeddings.parquet"))
