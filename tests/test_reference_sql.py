@@ -8,12 +8,12 @@ import os
 import pytest
 
 from tests.helpers import assert_same_rows, duck
-from tillroll.plans import customers, lines, sales, series
+from tillroll.plans import baskets, customers, lines, loyalty, sales, series
 
 
 def _pairs():
     out = []
-    for mod in (lines, customers, sales, series):
+    for mod in (lines, customers, sales, series, baskets, loyalty):
         for name in dir(mod):
             if not name.endswith("_SQL"):
                 continue

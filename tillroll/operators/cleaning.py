@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.expr import has_customer, line_amount, valid_sale
+from tillroll.functions.expr import has_customer, line_amount, parse_invoice_ts, valid_sale
 from tillroll.functions.ranking import global_positions
 
 LINE_COLUMNS = ["invoice", "stock_code", "description", "quantity", "invoice_ts",
@@ -59,6 +59,8 @@ UPLOAD_RULES = [
     ("customer_id", ["id"], []),
     ("country", ["country"], []),
 ]
+HEADER_RULES = {"segmentation": SEGMENTATION_RULES, "forecasting": FORECASTING_RULES,
+                "upload": UPLOAD_RULES}
 CANONICAL = set(LINE_COLUMNS) | {"total_sales", "loaded_at"}
 
 
@@ -77,7 +79,7 @@ def normalize_columns(df: DataFrame, profile: str = "segmentation",
 
     Raises ``ValueError`` when two columns would get the same name.
     """
-    rules = SEGMENTATION_RULES if profile == "segmentation" else FORECASTING_RULES
+    rules = HEADER_RULES[profile]
     overrides = overrides or {}
     names = []
     for c in df.columns:
@@ -99,18 +101,16 @@ def require_columns(df: DataFrame, needed: Sequence[str]) -> None:
         raise ValueError(f"missing required columns: {missing}")
 
 
-def parse_timestamps(df: DataFrame, column: str = "invoice_ts",
-                     formats: Sequence[str] = ("yyyy-MM-dd HH:mm:ss", "M/d/yyyy H:mm"),
-                     on_error: str = "raise") -> DataFrame:
-    """Turn text into zone-less timestamps, trying ``formats`` in order.
+def parse_timestamps(df: DataFrame, column: str = "invoice_ts", on_error: str = "raise") -> DataFrame:
+    """Turn text (``yyyy-MM-dd HH:mm:ss`` or ``M/d/yyyy H:mm``) into zone-less timestamps.
 
-    ``on_error``: ``"raise"`` fails the query on a value no format parses,
-    ``"null"`` leaves it NULL.
+    ``on_error``: ``"raise"`` fails the query on a text that is neither, ``"null"``
+    leaves it NULL.
     """
     c = F.col(column)
     if dict(df.dtypes)[column] in ("timestamp_ntz", "timestamp"):
         return df.withColumn(column, c.cast("timestamp_ntz"))
-    parsed = F.coalesce(*[F.try_to_timestamp(F.trim(c), F.lit(f)) for f in formats]).cast("timestamp_ntz")
+    parsed = parse_invoice_ts(c)
     if on_error == "raise":
         parsed = F.when(c.isNotNull() & parsed.isNull(),
                         F.raise_error(F.concat(F.lit("unparseable timestamp: "), c))
@@ -127,13 +127,16 @@ def cast_identifiers(df: DataFrame) -> DataFrame:
     return out
 
 
-def _lines(df: DataFrame) -> DataFrame:
-    return df.select(*LINE_COLUMNS, line_amount().alias("total_sales"))
+def _lines(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    return df.select(*LINE_COLUMNS, *keep, line_amount().alias("total_sales"))
 
 
-def clean_segmentation_lines(lines: DataFrame) -> DataFrame:
-    """Lines with a usable customer id and positive quantity and price, plus ``total_sales``."""
-    return _lines(lines.where(has_customer() & valid_sale()))
+def clean_segmentation_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Lines with a usable customer id and positive quantity and price, plus ``total_sales``.
+
+    ``keep`` names further columns that stay.
+    """
+    return _lines(lines.where(has_customer() & valid_sale()), keep)
 
 
 def clean_sales_lines(lines: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.session import materialize, shuffle_partitions
+from tillroll.session import materialize, ship_library, shuffle_partitions
 
 Z_COLUMNS = ["z_monetary", "z_frequency", "z_recency"]
 _MASK = (1 << 64) - 1
@@ -68,6 +68,7 @@ class KMeansFit:
 def prepare_points(df: DataFrame, columns: Sequence[str] = tuple(Z_COLUMNS), key: str = "customer_id",
                    partitions: int | None = None) -> DataFrame:
     """Points with a 64-bit hash of their key, spread over partitions and materialized."""
+    ship_library(df.sparkSession)
     parts = partitions or shuffle_partitions(df.sparkSession)
     pts = df.select(key, *[F.col(c).cast("double").alias(c) for c in columns],
                     F.xxhash64(key).alias("_h")).repartition(parts, "_h")

@@ -239,6 +239,36 @@ SELECT ln.series_key, fd.date, a + b * (n + i) AS forecast FROM ln JOIN fd USING
 """
 
 
+def outlook_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the trend outlook of every past month end was off the sales that followed."""
+    return outlook.replay_outlooks(materialize(observed(spark, base_dir)))
+
+
+OUTLOOK_BACKTEST_SQL = f"""
+WITH o AS ({OBSERVED_SQL}),
+placed AS (SELECT *, row_number() OVER (PARTITION BY series_key ORDER BY day) AS place FROM o),
+cuts AS (
+  SELECT series_key, last_day(day) AS month_end, max(day) AS last, max(place) AS rows_known,
+         max(place) - 30 - floor(0.8 * (max(place) - 30)) AS n
+  FROM placed GROUP BY 1, 2 HAVING max(place) > 30
+),
+lines AS (
+  SELECT c.series_key, month_end, last, n, 
+         CASE WHEN n > 1 THEN regr_slope(sales, place - rows_known + n - 1) ELSE 0 END AS b,
+         avg(sales) - b * avg(place - rows_known + n - 1) AS a
+  FROM cuts c JOIN placed p ON c.series_key = p.series_key AND place BETWEEN rows_known - n + 1 AND rows_known
+  GROUP BY c.series_key, month_end, last, n, rows_known
+),
+compared AS (
+  SELECT l.series_key, month_end, sales, a + b * (n + datediff('day', last, day) - 1) AS f
+  FROM lines l JOIN o ON l.series_key = o.series_key AND datediff('day', last, day) BETWEEN 1 AND 30
+)
+SELECT series_key, month_end, count(*) AS days, sum(sales) AS actual_total, sum(f) AS forecast_total,
+       avg(abs(sales - f)) AS mae, 100 * avg((sales BETWEEN 0.85 * f AND 1.15 * f)::INT) AS inside_pct
+FROM compared GROUP BY 1, 2
+"""
+
+
 def growth_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Thirty-day outlook growing the fitted last test value by one percent a day."""
     line, dates, _ = _line_and_dates(spark, base_dir)
