@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.texts import by_id, table
 from tillroll.llm import bpe, token_files, token_lengths, words
+from tillroll.llm.word_tokens import WordTokens
 from tillroll.session import shared_folder
 
 
@@ -60,3 +61,24 @@ def test_token_files_round_trip_and_keyed_access(spark):
     own = int(shard.doc_ids[-1])
     place, foreign = shard.find(np.array([own, 10_000_000]))
     assert foreign == -1 and shard.ids(place).tolist() == ids[own].tolist()
+
+
+def test_words_encode_as_the_whole_tokenizer_does():
+    rng = random.Random(6)
+    letters = "aAbéÉß'sST ÿŒœÆµ²½ªº×÷<|>.,!-_İŉſΣσς한字\U0001f600́ \t\n0123٣ǅ"
+    texts = ["".join(rng.choices(letters, k=rng.randint(0, 12))) for _ in range(4_000)] + mixed_texts()
+    source = words.tokenizer_file("word_bpe_49k.json")
+    library, own = Tokenizer.from_str(source), WordTokens(source, 2)
+    assert own.pattern
+    for text in texts:
+        found = b"".join(own(words.blank_free_pieces(text)))
+        assert np.frombuffer(found, "<u2").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_document_lengths_equal_the_library(spark):
+    texts = mixed_texts()
+    source = words.tokenizer_file("byte_bpe_50k.json")
+    library = Tokenizer.from_str(source)
+    lengths = token_lengths.document_lengths(table(spark, texts), source).collect()
+    assert sorted(r.n_tokens for r in lengths) == sorted(
+        len(library.encode(t, add_special_tokens=False).ids) for t in texts)

@@ -24,20 +24,23 @@ import json
 import os
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillroll.llm import words
+from tillroll.llm.word_tokens import WordTokens
 from tillroll.session import shuffle_partitions
 
 _TRAILER = 8  # bytes that hold the length of the JSON description before them
-_ROWS = 500  # texts that a task turns into Python strings at once
+_BYTES = 4_000_000  # of text that a task encodes at once
+_PIECES = 600_000  # distinct pieces of text that a worker remembers (about 120 MB)
 _SHARDS = "file string, first_doc_id long, n_documents long, n_tokens long"
 
 
@@ -156,6 +159,42 @@ def open_store(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri)
 
 
+def _bounded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in parts of about ``_BYTES`` of text; a longer text is a part of its own."""
+    for batch in batches:
+        size = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy().astype(np.int64))
+        start = 0
+        while start < batch.num_rows:
+            before = size[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(size, before + _BYTES, "right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
+def encode_texts(texts: pa.Array, pieces: words.PieceCache, end: bytes, width: int) -> tuple[bytes, np.ndarray]:
+    """Ids of all texts in a row, each closed by ``end``, and the number of ids of each text.
+
+    Texts are cut at blanks and line feeds.  Arrow numbers the pieces, each distinct one is
+    looked up once, and its ids are copied to all its places together.
+    """
+    cut = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+    numbered = cut.flatten().dictionary_encode()
+    distinct = numbered.dictionary.to_pylist()
+    pieces.forget_if_full()
+    pieces.learn(distinct)
+    ids = [*map(pieces.__getitem__, distinct), end]
+    ends = np.cumsum(pc.list_value_length(cut).to_numpy())
+    order = np.insert(numbered.indices.to_numpy(), ends, len(distinct))
+    lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // width
+    count = lengths[order]
+    upto = np.cumsum(count)
+    shift = (np.cumsum(lengths) - lengths)[order] - upto + count  # from a place to that of its id
+    places = np.repeat(shift, count)
+    places += np.arange(len(places))
+    last = upto[ends + np.arange(len(ends))]
+    return np.frombuffer(b"".join(ids), f"<u{width}")[places].tobytes(), np.diff(last, prepend=0)
+
+
 def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str,
                       end_id: int = 1) -> DataFrame:
     """Encode every whole text and write its ids, closed by ``end_id``, to shards.
@@ -176,37 +215,23 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str,
 
     def make() -> words.PieceCache:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; threads cost memory
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-
-        def encode(new: list[str]) -> Iterator[bytes]:
-            for k in range(0, len(new), 2_000):
-                for x in tokenizer.encode_batch_fast(new[k:k + 2_000], add_special_tokens=False):
-                    yield b"".join([i.to_bytes(width, "little") for i in x.ids])
-
-        return words.PieceCache(encode)
+        return words.PieceCache(WordTokens(shared.value, width), limit=_PIECES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = words.once_per_worker(f"files{width}{digest}", make)
         end, out, doc_ids, sizes = end_id.to_bytes(width, "little"), None, [], []
-        parts = (b.slice(k, _ROWS) for b in batches for k in range(0, b.num_rows, _ROWS))
-        for rows, texts in words.text_batches(parts):
+        for rows in _bounded(batches):
             if out is None:
                 store, path = open_store(folder)
                 store.create_dir(path, recursive=True)
                 name = f"shard-{uuid.uuid4().hex}.tokens"
                 out = store.open_output_stream(f"{path}/{name}")
-            cut = [words.blank_free_pieces(t) for t in texts]
-            pieces.forget_if_full()
-            pieces.learn(p for ps in cut for p in ps)
-            for ps in cut:
-                ids = b"".join(map(pieces.__getitem__, ps)) + end
-                sizes.append(len(ids) // width)
-                out.write(ids)
+            ids, counts = encode_texts(rows.column("text"), pieces, end, width)
+            out.write(ids)
+            sizes.append(counts)
             doc_ids.append(rows.column("doc_id").to_numpy())
         if out is not None:
-            keys, offsets = np.concatenate(doc_ids), np.cumsum([0, *sizes])
+            keys, offsets = np.concatenate(doc_ids), np.cumsum(np.concatenate([[0], *sizes]))
             write_index(out, keys, offsets, width)
             out.close()
             yield pa.RecordBatch.from_pydict({
