@@ -3,9 +3,11 @@
 import hashlib
 import random
 
+import numpy as np
+
 from tests.llm.texts import by_id, table, word_pool
 from tillroll.llm.exact_duplicates import drop_duplicates, mark_duplicates
-from tillroll.llm.near_duplicates import near_duplicates
+from tillroll.llm.near_duplicates import close_signatures, near_duplicates, signature
 from tillroll.llm.repeated_passages import remove_repeats
 
 
@@ -82,3 +84,18 @@ def test_repeated_passages_equal_brute_force(spark):
         expected[k] = len(data), sum(gone), spans, hashlib.sha256(kept).hexdigest(), kept
     assert by_id(remove_repeats(table(spark, texts)), "n_bytes", "n_removed", "n_spans",
                  "kept_sha256", "kept") == expected
+
+
+def test_signatures_keep_texts_with_common_boilerplate_apart():
+    rng = np.random.default_rng(8)
+
+    def group(n, common, own):
+        """Sets that share ``common`` members and have ``own`` of their own."""
+        shared = rng.integers(0, 2**63, common, np.uint64)
+        return [np.r_[shared, rng.integers(0, 2**63, own, np.uint64)] for _ in range(n)]
+
+    alike = group(40, 190, 10)  # overlap of 90 %
+    sets = group(400, 100, 100) + alike  # a third in common
+    symbols = np.array([signature(s) for s in sets])
+    links = close_signatures(np.arange(len(sets)), symbols)
+    assert {i for link in links for i in link} == set(range(400, 440))

@@ -3,10 +3,13 @@
 import hashlib
 import random
 import re
+import tracemalloc
+
+import numpy as np
 
 from tests.llm.texts import by_id, table, word_pool
-from tillroll.llm.benchmark_leaks import common_in_order, find_leaks
-from tillroll.llm.secret_scan import BASE_RULES, scan_secrets
+from tillroll.llm.benchmark_leaks import Item, Matcher, common_in_order, find_leaks
+from tillroll.llm.secret_scan import BASE_RULES, Scanner, scan_secrets
 from tillroll.llm.url_filter import judge_urls
 
 
@@ -63,3 +66,35 @@ def test_leaks_exact_reworded_and_clean(spark):
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
     found = {(r.doc_id, r.item_id) for r in find_leaks(table(spark, texts), benchmark).collect()}
     assert found == expected
+
+
+def test_short_items_have_to_be_found_exactly(spark):
+    items = [(1, "Paris is big"), (2, "one two three four five six seven eight"), (3, "..."), (4, "five")]
+    texts = ["I know: PARIS, is big.", "paris is very big", "two three four five six seven eight", "one two", ""]
+    for chosen in (items, items[:1]):
+        found = find_leaks(table(spark, texts), spark.createDataFrame(chosen, "item_id int, text string"))
+        assert {(r.doc_id, r.item_id) for r in found.collect()} == (
+            {(0, 1), (2, 2), (2, 4)} if len(chosen) > 1 else {(0, 1)})
+
+
+def test_many_items_take_little_memory():
+    rng = random.Random(9)
+    pool = [b"w%d" % k for k in range(60_000)]
+    items = [Item(k, rng.choices(pool, k=60), []) for k in range(2_000)]
+    vocabulary = {w: k for k, w in enumerate(sorted({w for i in items for w in i.words}))}
+    tracemalloc.start()
+    weight, basis = np.ones(len(vocabulary) + 1), np.random.default_rng(1).normal(size=(len(vocabulary), 64))
+    matcher = Matcher(items, [], vocabulary, weight, basis)
+    text = b" ".join(items[7].words).decode()
+    assert 7 in {item_id for item_id, _, _ in matcher.leaks(text)}
+    assert tracemalloc.get_traced_memory()[1] < 500e6
+    tracemalloc.stop()
+
+
+def test_long_runs_take_little_memory():
+    scanner = Scanner(BASE_RULES)
+    text = "0a1b" * 250_000
+    tracemalloc.start()
+    assert scanner.spans(text) == [(0, 2, len(text))]
+    assert tracemalloc.get_traced_memory()[1] < 30e6
+    tracemalloc.stop()

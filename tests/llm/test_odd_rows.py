@@ -66,8 +66,15 @@ def test_odd_rows_and_no_rows(spark, name):
 
 
 def test_exact_duplicates_of_odd_rows(spark):
-    docs = odd_table(spark).dropDuplicates(["doc_id"])
-    found = {r.doc_id: (r.keep_id, r.group_size) for r in
-             exact_duplicates.mark_duplicates(docs).collect()}
-    assert found == {1: (2, 2), 2: (2, 2), 3: (3, 1), 4: (4, 1), 5: (6, 2), 6: (6, 2)}
+    docs = odd_table(spark)
+    found = sorted((r.doc_id, r.keep_id, r.group_size) for r in exact_duplicates.mark_duplicates(docs).collect())
+    assert found == [(1, 2, 2), (2, 2, 2), (3, 3, 1), (4, 4, 1), (5, 6, 3), (5, 6, 3), (6, 6, 3)]
     assert exact_duplicates.mark_duplicates(docs.where("false")).collect() == []
+
+
+def test_exact_duplicates_of_repeated_ids(spark):
+    long_text = "Ab" * 9_000
+    rows = [(1, long_text), (1, long_text), (1, "a"), (1, "b"), (2, long_text.lower()), (2, "B")]
+    found = exact_duplicates.mark_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.keep_id, r.group_size) for r in found) == [
+        (1, 1, 1), (1, 2, 2), (1, 2, 3), (1, 2, 3), (2, 2, 2), (2, 2, 3)]

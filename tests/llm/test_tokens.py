@@ -34,6 +34,15 @@ def test_bpe_equals_the_library(spark):
                      for k, (i, r, t) in enumerate(zip(ids, raw, text))}
 
 
+def test_long_words_equal_the_library():
+    rng = random.Random(7)
+    source = words.tokenizer_file("byte_bpe_50k.json")
+    library, own = Tokenizer.from_str(source), bpe.ByteBpe(source)
+    for text in ("".join(rng.choices("etaoinsh", k=100_000)), "a" * 3_001, "the" * 400, "日本語" * 200):
+        assert np.frombuffer(own.encode([text])[0], "<u4").tolist() == library.encode(
+            text, add_special_tokens=False).ids
+
+
 def test_length_table_answers_every_limit(spark):
     lengths = [0, 0, 3, 3, 3, 7, 5000, 9000, 9000]
     rows = token_lengths.length_table(

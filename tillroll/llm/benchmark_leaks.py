@@ -32,8 +32,9 @@ CANDIDATE = 0.6
 SAME, REWORDED, ANSWERED = 0.75, 0.5, 0.75
 # Items that are searched in one pass over the documents; bounds what tasks receive.
 BLOCK_ITEMS = 20_000
-# Items of fewer words are too common to show a leak.
+# Items of fewer words have too few to compare; all of them have to follow one another.
 LEAST_WORDS = 8
+_COSINES = 8_000_000  # that are held at once
 
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or chr(c).isalnum() else 32
                for c in range(256))
@@ -68,18 +69,34 @@ def passage_starts(n_words: int, step: int) -> range:
     return range(0, max(1, n_words - PASSAGE + step), step)
 
 
-def item_vectors(items: list[Item], vocabulary: dict[bytes, int], weight: np.ndarray
-                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """TF-IDF rows of length one for all item passages, with item number and start."""
-    rows, number, start = [], [], []
-    for i, item in enumerate(items):
-        for at in passage_starts(len(item.words), ITEM_STEP):
-            ids = [vocabulary[w] for w in item.words[at:at + PASSAGE]]
-            row = np.bincount(ids, minlength=len(vocabulary)) * weight[:-1]
-            rows.append(row / np.linalg.norm(row))
-            number.append(i)
-            start.append(at)
-    return np.array(rows), np.array(number), np.array(start)
+class Passages(NamedTuple):
+    """TF-IDF vectors of length one, as the few terms that each has and their values."""
+
+    terms: np.ndarray  # passages x PASSAGE, padded with the vocabulary's size
+    values: np.ndarray
+    item: np.ndarray  # number of the item
+    start: np.ndarray  # first word in it
+
+    def project(self, basis: np.ndarray) -> np.ndarray:
+        """The vectors times a matrix with one row for each term."""
+        basis = np.vstack([basis, np.zeros(basis.shape[1])])
+        parts = [np.einsum("pw,pwk->pk", self.values[k:k + 1_000], basis[self.terms[k:k + 1_000]])
+                 for k in range(0, len(self.terms), 1_000)]
+        return np.concatenate(parts) if parts else np.zeros((0, basis.shape[1]))
+
+
+def item_passages(items: list[Item], vocabulary: dict[bytes, int], weight: np.ndarray) -> Passages:
+    """The passages of all items, in order."""
+    found = [(i, at, Counter(vocabulary[w] for w in item.words[at:at + PASSAGE]))
+             for i, item in enumerate(items) for at in passage_starts(len(item.words), ITEM_STEP)]
+    terms = np.full((len(found), PASSAGE), len(vocabulary))
+    values = np.zeros((len(found), PASSAGE))
+    for row, (_, _, counts) in enumerate(found):
+        terms[row, :len(counts)] = list(counts)
+        values[row, :len(counts)] = list(counts.values())
+    values *= np.r_[weight[:-1], 0][terms]
+    values /= np.linalg.norm(values, axis=1, keepdims=True)
+    return Passages(terms, values, np.array([i for i, _, _ in found], int), np.array([k for _, k, _ in found], int))
 
 
 def latent_space(parts: DataFrame, items: dict, vocabulary: dict[bytes, int], weight: np.ndarray,
@@ -102,9 +119,14 @@ def latent_space(parts: DataFrame, items: dict, vocabulary: dict[bytes, int], we
             for batch in batches:
                 own = [known[i] for i in batch.column("item_id").to_pylist() if i in known]
                 for k in range(0, len(own), 100):
-                    rows, _, _ = item_vectors(own[k:k + 100], terms, weights)
-                    used = np.flatnonzero(rows.any(axis=0))
-                    sums = rows[:, used].T @ (rows @ now.value)
+                    own_passages = item_passages(own[k:k + 100], terms, weights)
+                    products = own_passages.project(now.value)
+                    place, column = np.nonzero(own_passages.values)
+                    term = own_passages.terms[place, column]
+                    order = np.argsort(term, kind="stable")
+                    used, first = np.unique(term[order], return_index=True)
+                    sums = np.add.reduceat((own_passages.values[place, column, None] * products[place])[order],
+                                           first, axis=0)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(used, pa.int32()), *map(pa.array, sums.T.copy())],
                         ["term", *columns])
@@ -123,19 +145,25 @@ def latent_space(parts: DataFrame, items: dict, vocabulary: dict[bytes, int], we
 class Matcher:
     """Compares whole documents with a block of items."""
 
-    def __init__(self, items: list[Item], vocabulary: dict[bytes, int], weight: np.ndarray,
-                 basis: np.ndarray):
+    def __init__(self, items: list[Item], short: list[Item], vocabulary: dict[bytes, int],
+                 weight: np.ndarray, basis: np.ndarray):
         self.items, self.vocabulary = items, vocabulary
+        self.short: dict[bytes, list[Item]] = {}
+        for item in short:
+            self.short.setdefault(item.words[0], []).append(item)
+        if not items:
+            return
         # A word of no item weighs as much as those of items do on average.
         self.squares = np.r_[weight[:-1], weight[:-1].mean()] ** 2
         # What a term adds to a passage; words of no item add nothing.
         self.latent = np.vstack([basis * weight[:-1, None], np.zeros(basis.shape[1])]
                                 ).astype(np.float32)
         self.counts = [Counter(i.words) for i in items]
-        rows, number, self.start = item_vectors(items, vocabulary, weight)
-        self.first = np.searchsorted(number, np.arange(len(items)))
-        self.last = np.searchsorted(number, np.arange(len(items)), "right")
-        rows = rows @ basis
+        passages = item_passages(items, vocabulary, weight)
+        self.start = passages.start
+        self.first = np.searchsorted(passages.item, np.arange(len(items)))
+        self.last = np.searchsorted(passages.item, np.arange(len(items)), "right")
+        rows = passages.project(basis)
         self.rows = (rows / np.maximum(np.linalg.norm(rows, axis=1), 1e-12)[:, None]
                      ).astype(np.float32)
 
@@ -148,20 +176,31 @@ class Matcher:
         share = np.sqrt((known[ends] - known[starts]) / (every[ends] - every[starts]))
         starts, share = starts[share >= CANDIDATE], share[share >= CANDIDATE]
         padded = np.r_[ids, np.full(PASSAGE, -1)]
-        for k in range(0, len(starts), 2_000):
-            part = starts[k:k + 2_000]
+        step = max(1, min(2_000, _COSINES // len(self.rows)))
+        for k in range(0, len(starts), step):
+            part = starts[k:k + step]
             rows = self.latent[padded[part[:, None] + np.arange(PASSAGE)]].sum(axis=1)
             rows /= np.maximum(np.linalg.norm(rows, axis=1), 1e-12)[:, None]
-            cosine = rows @ self.rows.T * share[k:k + 2_000, None]
+            cosine = rows @ self.rows.T * share[k:k + step, None]
             best = np.maximum.reduceat(cosine, self.first, axis=1)
             for i, j in zip(*(x.tolist() for x in np.nonzero(best >= CANDIDATE))):
                 at = self.first[j] + cosine[i, self.first[j]:self.last[j]].argmax()
                 yield int(part[i]), j, int(self.start[at]), float(best[i, j])
 
+    def short_leaks(self, own: list[bytes]) -> Iterator[tuple[int, float, float]]:
+        """Short items whose words follow one another in a text."""
+        found = set()
+        for at, word in enumerate(own) if self.short else ():
+            for item in self.short.get(word, ()):
+                if item.item_id not in found and own[at:at + len(item.words)] == item.words:
+                    found.add(item.item_id)
+                    yield item.item_id, 1.0, 1.0
+
     def leaks(self, text: str) -> Iterator[tuple[int, float, float]]:
         """(item_id, share of its words found in order, cosine) of every item in a text."""
         own = word_list(text)
-        if len(own) < LEAST_WORDS:
+        yield from self.short_leaks(own)
+        if not own or not self.items:
             return
         ids = np.fromiter(map(self.vocabulary.get, own, repeat(-1)), np.int64, len(own))
         best: dict[int, tuple[float, float]] = {}
@@ -218,8 +257,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, dimensions: int = DIMENSIO
     item's answer is there as well.  The answer is the column ``answer`` of
     ``benchmark`` if there is one, else the last sentence of ``text``.
 
-    Null or empty texts, on either side, give no rows, and so do items of fewer
-    than 8 words and empty tables.  Items that repeat an item_id count as one, the
+    An item of fewer than 8 words is found where exactly its words follow one another.
+
+    Null or empty texts, on either side, give no rows, and so do empty tables.  Items that repeat an item_id count as one, the
     first by text.  Repeated documents give repeated rows.  Columns other than
     doc_id and text, and item_id, text and answer, are not read.
     """
@@ -238,14 +278,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, dimensions: int = DIMENSIO
         found = [Item(r.item_id, word_list(r.text), word_list(r.answer))
                  for r in part.orderBy("item_id").collect()]  # a block of bounded size
         items = [i for i in found if len(i.words) >= LEAST_WORDS]
-        if not items:
-            continue
+        short = [i for i in found if 0 < len(i.words) < LEAST_WORDS]
         vocabulary = {w: k for k, w in enumerate(sorted({w for i in items for w in i.words}))}
-        weight = document_weights(docs, vocabulary)
-        basis = latent_space(part.select("item_id"), {i.item_id: i for i in items}, vocabulary,
-                             weight, dimensions)
-        shared = words.to_workers(spark, (items, vocabulary, weight, basis))
-        result = result.unionAll(docs.mapInArrow(_search(shared), schema))
+        weight = basis = None
+        if items:
+            weight = document_weights(docs, vocabulary)
+            basis = latent_space(part.select("item_id"), {i.item_id: i for i in items}, vocabulary,
+                                 weight, dimensions)
+        if items or short:
+            shared = words.to_workers(spark, (items, short, vocabulary, weight, basis))
+            result = result.unionAll(docs.mapInArrow(_search(shared), schema))
     return result
 
 

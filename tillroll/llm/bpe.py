@@ -27,6 +27,8 @@ WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 _NONE = np.iinfo(np.int64).max
 # Tree nodes that are worked on at once; bounds the memory of one batch of words.
 _NODES = 1 << 21
+# Words of more bytes are rare, so they are merged one by one.
+_BATCHED = 256
 
 
 def byte_letters() -> list[str]:
@@ -51,6 +53,8 @@ class ByteBpe:
         self.merged = np.array([vocab[a + b] for a, b in merges], np.int64)
         self.rank = np.argsort(pairs, kind="stable")
         self.pairs = pairs[self.rank]
+        self.rank_of = dict(zip(pairs.tolist(), range(len(pairs))))
+        self.merged_ids = self.merged.tolist()
         self.bytes_of = {i: bytes(byte_of[c] for c in t) for t, i in vocab.items()
                          if all(c in byte_of for c in t)}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -76,6 +80,10 @@ class ByteBpe:
             if t:
                 by_width.setdefault(max(2, 1 << (len(t) - 1).bit_length()), []).append(i)
         for width, rows in by_width.items():
+            if width > _BATCHED:
+                for i in rows:
+                    out[i] = self._merge_one(texts[i], width)
+                continue
             step = max(1, _NODES // width)
             for k in range(0, len(rows), step):
                 part = rows[k:k + step]
@@ -83,6 +91,45 @@ class ByteBpe:
                     out[i] = ids
         return out
 
+    def _merge_one(self, text: bytes, width: int) -> bytes:
+        """The same merges on one long word: a few steps up the tree for each, in plain lists."""
+        ids = self.first[np.frombuffer(text, np.uint8)].tolist()
+        n, size, rank_of, merged = len(ids), self.size, self.rank_of, self.merged_ids
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        tree = [_NONE] * (2 * width)
+        for i in range(n - 1):
+            rank = rank_of.get(ids[i] * size + ids[i + 1])
+            if rank is not None:
+                tree[width + i] = rank * width + i
+        for node in range(width - 1, 0, -1):
+            tree[node] = min(tree[2 * node], tree[2 * node + 1])
+
+        def update(i: int) -> None:
+            rank = rank_of.get(ids[i] * size + ids[after[i]]) if ids[i] >= 0 and after[i] < n else None
+            node = width + i
+            tree[node] = least = _NONE if rank is None else rank * width + i
+            while node > 1:
+                other = tree[node ^ 1]
+                node >>= 1
+                if other < least:
+                    least = other
+                if tree[node] == least:
+                    return  # nothing changes further up
+                tree[node] = least
+
+        while tree[1] != _NONE:
+            rank, at = divmod(tree[1], width)
+            gone = after[at]
+            ids[at], ids[gone] = merged[rank], -1
+            after[at] = following = after[gone]
+            if following < n:
+                before[following] = at
+            update(gone)
+            update(at)
+            if before[at] >= 0:
+                update(before[at])
+        return np.array([i for i in ids if i >= 0], "<u4").tobytes()
+
     def _merge_rows(self, texts: list[bytes], width: int) -> Iterator[bytes]:
         n, cells = len(texts), width + 2
         lengths = np.fromiter(map(len, texts), np.int64, n)

@@ -30,48 +30,52 @@ def normalised(text: Column) -> Column:
 
 def _named(parts: DataFrame) -> DataFrame:
     """Give equal ``content`` one ``name``: the document and place where it first occurs."""
-    names = parts.groupBy("content").agg(F.min(F.struct("doc_id", "place")).alias("name"))
+    names = parts.groupBy("content").agg(F.min(F.struct("doc_id", "version", "place")).alias("name"))
     return materialize(parts.join(names, "content").drop("content"))
 
 
 def document_names(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """One row per document: doc_id, n_bytes and the ``name`` that equal texts share.
+    """doc_id, version, n_bytes, ``name``, which equal texts share, and how many ``rows`` have it.
 
-    ``docs`` has distinct doc_ids and a non-null text.  The number of levels is
-    the logarithm of the longest text's block count.  Names of texts of different
-    lengths may come from different levels and are not comparable.
+    ``docs`` has a non-null text and its ``version``, which tells texts under one doc_id
+    apart.  The number of levels is the logarithm of the longest text's block count.
+    Names of texts of different lengths may come from different levels and are not
+    comparable.
     """
     data = F.col("text").cast("binary")
     places = F.sequence(F.lit(0), F.greatest(F.ceil(F.length(data) / block_bytes), F.lit(1)) - 1)
     blocks = F.transform(places, lambda k: F.substring(
         data, k.cast("int") * block_bytes + 1, F.lit(block_bytes)))
-    named = _named(docs.select("doc_id", F.octet_length("text").alias("n_bytes"),
+    named = _named(docs.select("doc_id", "version", F.octet_length("text").alias("n_bytes"),
+                               F.lit(1).cast("long").alias("rows"),
                                F.posexplode(blocks).alias("place", "content")))
     longest = named.agg(F.max("n_bytes")).first()[0] or 0
     finished, span = [], block_bytes
     while True:
-        finished.append(named.where(F.col("n_bytes") <= span).select("doc_id", "n_bytes", "name"))
+        finished.append(named.where(F.col("n_bytes") <= span).drop("place"))
         if longest <= span:
             return reduce(DataFrame.unionAll, finished)
         half = F.col("place") % 2
         named = _named(named.where(F.col("n_bytes") > span)
-                       .groupBy("doc_id", "n_bytes", F.floor(F.col("place") / 2).alias("place"))
-                       .agg(F.struct(F.min(F.when(half == 0, F.col("name"))),
+                       .groupBy("doc_id", "version", "n_bytes", F.floor(F.col("place") / 2).alias("place"))
+                       .agg(F.sum(F.when(half == 0, F.col("rows"))).alias("rows"),
+                            F.struct(F.min(F.when(half == 0, F.col("name"))),
                                      F.min(F.when(half == 1, F.col("name")))).alias("content")))
         span *= 2
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    return (docs.where("doc_id is not null")
-            .select("doc_id", normalised(F.col("text")).alias("text")))
+    return (docs.where("doc_id is not null").select("doc_id", normalised(F.col("text")).alias("text"))
+            .withColumn("version", F.xxhash64("text")))
 
 
 def _groups(texts: DataFrame, block_bytes: int) -> DataFrame:
-    """doc_id, keep_id and group_size of every document."""
+    """doc_id, version, keep_id and group_size of every distinct row."""
     named = document_names(texts, block_bytes)
     groups = named.groupBy("n_bytes", "name").agg(F.max("doc_id").alias("keep_id"),
-                                                  F.count("*").alias("group_size"))
-    return named.join(groups, ["n_bytes", "name"]).select("doc_id", "keep_id", "group_size")
+                                                  F.sum("rows").alias("group_size"))
+    return (named.join(groups, ["n_bytes", "name"]).select("doc_id", "version", "keep_id", "group_size")
+            .dropDuplicates(["doc_id", "version"]))
 
 
 def mark_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -81,14 +85,14 @@ def mark_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFram
     group_size, kept (this is the document that stays) and text_sha256
     (lower-case hex digest of the normalised text).
 
-    A null text counts as empty, so null and empty texts form one group.  Rows
-    that repeat a doc_id count once per distinct text.  Rows without doc_id are
+    A null text counts as empty, so null and empty texts form one group.  Repeated
+    rows count on their own and give repeated results.  Rows without doc_id are
     left out.  An empty table gives no rows, and columns other than doc_id and
     text are not read.
     """
     texts = _texts(docs)
-    digests = texts.select("doc_id", F.sha2("text", 256).alias("text_sha256"))
-    return _groups(texts, block_bytes).join(digests, "doc_id").select(
+    digests = texts.select("doc_id", "version", F.sha2("text", 256).alias("text_sha256"))
+    return _groups(texts, block_bytes).join(digests, ["doc_id", "version"]).select(
         "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
         "text_sha256")
 

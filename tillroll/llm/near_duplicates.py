@@ -6,7 +6,8 @@ their sets overlap.  The signature is cut into chunks.  If two signatures differ
 in fewer places than there are chunks times one more than the errors allowed in a
 chunk, then by the pigeonhole principle some chunk has no more errors than
 allowed.  Each chunk is therefore listed once for every way to leave out that many
-symbols, and documents that share a listed key are compared on their full sets.
+symbols.  Documents that share a listed key are compared on their signatures, and groups
+of close ones on their full sets.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from tillroll.session import materialize
 # 13 chunks of 5 symbols with one error allowed: signatures that differ in up to
 # 25 of 65 symbols always meet.  At 80 % overlap 13 differ on average, at 85 % ten.
 CHUNKS, CHUNK_SYMBOLS = 13, 5
+DIFFERENCES = 2 * CHUNKS - 1
+PART = 4096  # documents of one key whose signatures are compared at once
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -177,6 +180,38 @@ def tiles(candidates: DataFrame, percent: int, tile: int = TILE) -> DataFrame:
             .select("doc_id", F.xxhash64("group", "at").alias("tile")))
 
 
+def close_signatures(ids: np.ndarray, symbols: np.ndarray) -> list[tuple[int, int]]:
+    """Enough links to connect all documents whose signatures differ in few places.
+
+    A search from one document reaches its whole group, so each group costs one pass
+    for each member, and no more once all are reached.
+    """
+    waiting, found = np.arange(len(ids)), []
+    while len(waiting) > 1:
+        start, waiting = waiting[0], waiting[1:]
+        todo = [start]
+        while todo and len(waiting):
+            near = (symbols[waiting] != symbols[todo.pop()]).sum(axis=1) <= DIFFERENCES
+            reached, waiting = waiting[near], waiting[~near]
+            found += [(int(ids[start]), i) for i in ids[reached].tolist()]
+            todo += reached.tolist()
+    return found
+
+
+def _tiles(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[np.ndarray, tuple]]:
+    """doc_ids and the values of a column for each tile; rows come sorted by tile."""
+    rows = (row for batch in batches for row in zip(*(
+        batch.column(c).to_pylist() for c in ("tile", "doc_id", column))))
+    for _, tile in groupby(rows, key=lambda r: r[0]):
+        _, ids, values = zip(*tile)
+        yield np.array(ids), values
+
+
+def _links(found: list[tuple[int, int]]) -> pa.RecordBatch:
+    a, b = zip(*found)
+    return pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``size``-word shingles overlap by ``percent`` or more.
 
@@ -224,11 +259,30 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
                     "doc_id": np.repeat(batch.column("doc_id").to_numpy(), len(keys[0])),
                     "key": np.concatenate(keys).view(np.int64)})
 
-    keys = distinct.select("doc_id", "symbols").mapInArrow(list_keys, "doc_id long, key long")
-    least = keys.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("a"))
-    meetings = (keys.join(least.where("a > b").select("key", "b"), "key")
-                .select(F.col("doc_id").alias("a"), "b"))
-    groups = connected(meetings)
+    listed = distinct.select("doc_id", "symbols").mapInArrow(list_keys, "doc_id long, key long")
+    # Close documents share many keys; those that list the same documents count once.
+    keys = (listed.groupBy("key").agg(F.count("*").alias("size"), F.min("doc_id").alias("first"),
+                                      F.bit_xor(F.xxhash64("doc_id")).alias("members"))
+            .where("size > 1").groupBy("size", "first", "members").agg(F.min("key").alias("key")))
+    parts = F.ceil(F.col("size") / PART).cast("int")
+    part = F.pmod(F.xxhash64("doc_id"), parts).cast("int")
+    # A list that is split is compared two parts at a time.
+    others = F.when(parts == 1, F.array(F.lit(0))).otherwise(
+        F.filter(F.sequence(F.lit(0), parts - 1), lambda k: k != part))
+    dealt_keys = (listed.join(keys.select("key", "size"), "key")
+                  .select("key", "doc_id", part.alias("part"), F.explode(others).alias("other"))
+                  .select("doc_id", F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other"))
+                          .alias("tile")))
+
+    def compare_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, symbols in _tiles(batches, "symbols"):
+            found = close_signatures(ids, np.array([np.frombuffer(s, "<u2") for s in symbols]))
+            if found:
+                yield _links(found)
+
+    groups = connected(dealt_keys.join(distinct.select("doc_id", "symbols"), "doc_id").repartition("tile")
+                       .sortWithinPartitions("tile").select("tile", "doc_id", "symbols")
+                       .mapInArrow(compare_signatures, "a long, b long"))
     candidates = (groups.unionAll(groups.select("component", "component").distinct())
                   .toDF("doc_id", "group").join(distinct.select("doc_id", "n_shingles"), "doc_id"))
     dealt = materialize(tiles(candidates, percent))
@@ -241,15 +295,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
                 "members": pa.array([s.tobytes() for s in shingles.sets(texts)], pa.binary())})
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ((t, d, m) for batch in batches for t, d, m in zip(
-            *(batch.column(c).to_pylist() for c in ("tile", "doc_id", "members"))))
-        for _, group in groupby(rows, key=lambda r: r[0]):
-            _, ids, sets = zip(*group)
-            found = linked(np.array(ids), [np.frombuffer(m, np.uint64) for m in sets], percent)
+        for ids, sets in _tiles(batches, "members"):
+            found = linked(ids, [np.frombuffer(m, np.uint64) for m in sets], percent)
             if found:
-                a, b = zip(*found)
-                yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()),
-                                                  "b": pa.array(b, pa.int64())})
+                yield _links(found)
 
     sets = docs.join(dealt.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
         send_sets, "doc_id long, members binary")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from array import array
 from collections.abc import Iterator
 from re import _constants as sre
 from re import _parser as sre_parser
@@ -184,14 +185,15 @@ class Automaton:
                 self.rules_at[at] = sorted(marks[s])
         self.marking = min(self.rules_at, default=len(self.step))
 
-    def starts(self, data: bytes) -> list[tuple[int, int]]:
-        """(position from the end, state) wherever some match starts."""
-        step, marking, state, found = self.step, self.marking, 0, []
-        for i, b in enumerate(data[::-1], 1):
+    def starts(self, data: bytes) -> tuple[array, array]:
+        """Positions from the end, and states, wherever some match starts: a few bytes for each."""
+        step, marking, state, backs, states = self.step, self.marking, 0, array("Q"), array("L")
+        for i, b in enumerate(reversed(data), 1):
             state = step[state + b]
             if state >= marking:
-                found.append((i, state))
-        return found
+                backs.append(i)
+                states.append(state)
+        return backs, states
 
 
 class Scanner:
@@ -205,19 +207,15 @@ class Scanner:
     def spans(self, text: str) -> list[tuple[int, int, int]]:
         """(start, rule number, end) in code points, sorted."""
         data = text.encode("utf-8", "replace")
-        starts: dict[int, list[int]] = {}
-        for back, state in reversed(self.automaton.starts(data)):
+        found, free = [], [0] * len(self.rules)
+        for back, state in zip(*map(reversed, self.automaton.starts(data))):
+            start = len(data) - back
             for k in self.automaton.rules_at[state]:
-                starts.setdefault(k, []).append(len(data) - back)
-        found = []
-        for k, places in starts.items():
-            free = 0
-            for start in places:
-                if start >= free:
+                if start >= free[k]:
                     match = self.exact[k].match(data, start)
-                    free = match.end()
+                    free[k] = match.end()
                     if len(match[self.rules[k].group]) >= self.rules[k].least:
-                        found.append((start, k, free))
+                        found.append((start, k, free[k]))
         if found and len(data) != len(text):
             before = np.cumsum([0, *((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)]).tolist()
             found = [(before[a], k, before[b]) for a, k, b in found]

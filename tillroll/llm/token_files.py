@@ -179,20 +179,21 @@ def encode_texts(texts: pa.Array, pieces: words.PieceCache, end: bytes, width: i
     """
     cut = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
     numbered = cut.flatten().dictionary_encode()
-    distinct = numbered.dictionary.to_pylist()
+    distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
     pieces.forget_if_full()
     pieces.learn(distinct)
     ids = [*map(pieces.__getitem__, distinct), end]
     ends = np.cumsum(pc.list_value_length(cut).to_numpy())
     order = np.insert(numbered.indices.to_numpy(), ends, len(distinct))
-    lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // width
+    lengths = np.fromiter(map(len, ids), np.int32, len(ids)) // width
     count = lengths[order]
     upto = np.cumsum(count)
     shift = (np.cumsum(lengths) - lengths)[order] - upto + count  # from a place to that of its id
-    places = np.repeat(shift, count)
-    places += np.arange(len(places))
+    kind = np.int32 if len(shift) and upto[-1] < 1 << 31 else np.int64
+    places = np.repeat(shift.astype(kind), count)
+    places += np.arange(len(places), dtype=kind)
     last = upto[ends + np.arange(len(ends))]
-    return np.frombuffer(b"".join(ids), f"<u{width}")[places].tobytes(), np.diff(last, prepend=0)
+    return np.frombuffer(b"".join(ids), f"<u{width}").take(places).tobytes(), np.diff(last, prepend=0)
 
 
 def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str,

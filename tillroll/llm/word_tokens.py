@@ -50,7 +50,7 @@ class WordTokens:
         self.pattern = word_pattern(json.loads(tokenizer_json))
         self.model, self.letters = self.tokenizer.model, byte_letters()
         self.packed = [i.to_bytes(width, "little") for i in range(self.tokenizer.get_vocab_size())]
-        self.words = PieceCache(self._encode_words)
+        self.words = PieceCache(self._encode_words, limit=500_000)
 
     def _encode_words(self, new: list[str]) -> Iterator[bytes]:
         for word in new:
@@ -66,7 +66,8 @@ class WordTokens:
     def __call__(self, pieces: list[str]) -> list[bytes]:
         if self.pattern is None:
             return list(self._encode_whole(pieces))
-        cut = [self.pattern.findall(p.lower()) if _PLAIN.fullmatch(p) else None for p in pieces]
+        plain, cut_up = _PLAIN.fullmatch, self.pattern.findall
+        cut = [cut_up(p.lower()) if plain(p) else None for p in pieces]
         self.words.forget_if_full()
         self.words.learn(w for ws in cut if ws for w in ws)
         others = self._encode_whole([p for p, ws in zip(pieces, cut) if ws is None])
