@@ -3,6 +3,7 @@
 from tests.llm.texts import word_pool
 
 import corpus_pipeline
+from tillroll.llm.tables import stored
 
 
 def test_each_stage_drops_what_it_should(spark, tmp_path):
@@ -20,3 +21,16 @@ def test_each_stage_drops_what_it_should(spark, tmp_path):
     found = corpus_pipeline.run(spark, str(tmp_path))
     assert sorted(r.doc_id for r in found.collect()) == [1, 2, 7]
     assert [len(s) for s in corpus_pipeline.STAGES] == [2] * 5
+
+
+def test_stages_on_no_rows_and_odd_rows(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "the same words", None, 1), (1, "the same words", None, 1),
+                                  (None, "no id", "aa", 2), (2, "other things", "aa", 2), (3, None, "aa", 3), (4, "", "bb", 4)],
+                                 "doc_id long, text string, lang string, name int")
+    (spark.createDataFrame([(1, None)], "item_id long, text string")
+     .write.parquet(f"{tmp_path}/benchmark.parquet"))
+    for rows, left in ((docs, 4), (docs.where("false"), 0)):
+        for name, stage in corpus_pipeline.STAGES:
+            columns, rows = rows.columns, stored(stage(spark, rows, str(tmp_path)))
+            assert rows.columns == columns or name == corpus_pipeline.STAGES[-1][0]
+        assert rows.count() == left

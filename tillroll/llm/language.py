@@ -30,9 +30,13 @@ ROUNDS = 3
 _LETTERS = r"\p{L}[\p{L}\p{M}]*"
 _WORD = regex.compile(_LETTERS)
 _PIECE = regex.compile(rf" ?{_LETTERS}")
-_LONGEST_PIECE = 8
-# Longer words are scored in stretches of this many letters.
-_STRETCH = 24
+# Pieces up to this length are looked up everywhere, longer ones only where one can begin.
+_SHORT = 8
+# Longer words are cut for learning, not for scoring.
+_STRETCH = 64
+# Letters after which the sums of a long word are rescaled.
+_RESCALED = 32
+_CELLS = 160_000  # letters of the words that are scored at once
 
 
 def vocabulary(ranked_tokens: str) -> list[str]:
@@ -44,7 +48,7 @@ def vocabulary(ranked_tokens: str) -> list[str]:
             piece = raw.decode("utf-8").lower()
         except UnicodeDecodeError:
             continue
-        if len(piece) <= _LONGEST_PIECE and _PIECE.fullmatch(piece):
+        if _PIECE.fullmatch(piece):
             pieces.add(piece)
     return sorted(pieces)
 
@@ -69,10 +73,15 @@ class PieceTable:
     def __init__(self, pieces: dict[str, int]):
         self.size, self.levels = len(pieces), []
         codes, lengths = _codes(list(pieces)), np.array(list(map(len, pieces)), int)
+        self.longest = int(lengths.max(initial=0))
         hashes = np.zeros(len(pieces), np.uint64)
         for k in range(codes.shape[1] if pieces else 0):
             hashes = np.where(k < lengths, _longer(hashes, codes[:, k]), hashes)
         numbers = np.array(list(pieces.values()), np.int32)
+        # How the long pieces begin, as a table of its own.
+        self.stems = None
+        if self.longest > _SHORT:
+            self.stems = PieceTable(dict.fromkeys((p[:_SHORT] for p in pieces if len(p) > _SHORT), 1))
         while len(hashes):
             slots, first = np.unique(self._slots(hashes, len(self.levels)), return_index=True)
             held = np.zeros(1 << 20, np.uint64), np.zeros(1 << 20, np.int32)
@@ -100,14 +109,46 @@ class Lattice:
         codes = _codes(texts)
         n, width = codes.shape
         # Piece that ends before position e + 1 and has length l + 1; 0 where there is none.
-        self.piece = np.zeros((n, width, _LONGEST_PIECE), np.int32)
+        self.piece = np.zeros((n, width, _SHORT), np.int32)
         hashes = np.zeros((n, width), np.uint64)
-        for size in range(min(width, _LONGEST_PIECE)):
+        for size in range(min(width, _SHORT)):
             hashes = _longer(hashes[:, :width - size], codes[:, size:])
             self.piece[:, size:, size] = pieces.find(hashes)
         # A letter that is no piece of its own still has to be passed.
         inside = np.arange(width) < self.lengths[:, None]
         self.piece[:, :, 0][(self.piece[:, :, 0] == 0) & inside] = pieces.size + 1
+        self.reach = pieces.longest
+        self.long = self._long_pieces(pieces, codes, hashes)
+        self.long_at = np.searchsorted(self.long[2], np.arange(width + 1))
+
+    @staticmethod
+    def _long_pieces(pieces: PieceTable, codes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """Word, start, last letter and number of each long piece, by last letter."""
+        found = [np.zeros((4, 0), np.int64)]
+        width = codes.shape[1]
+        if pieces.stems and width > _SHORT:
+            word, start = np.nonzero(pieces.stems.find(hashes))
+            hashes = hashes[word, start]
+            for size in range(_SHORT, min(width, pieces.longest)):
+                inside = start + size < width
+                word, start = word[inside], start[inside]
+                hashes = _longer(hashes[inside], codes[word, start + size])
+                number = pieces.find(hashes)
+                hit = number > 0
+                found.append(np.array([word[hit], start[hit], start[hit] + size, number[hit]]))
+        found = np.concatenate(found, axis=1)
+        return found[:, np.argsort(found[2], kind="stable")]
+
+    def _long_to(self, e: int) -> np.ndarray:
+        return self.long[:, self.long_at[e]:self.long_at[e + 1]]
+
+    def _advance(self, sums: np.ndarray, chance: np.ndarray, e: int) -> None:
+        """Add up the ways to reach the position after letter ``e``."""
+        for size in range(min(e + 1, _SHORT)):
+            sums[:, e + 1] += sums[:, e - size] * chance[self.piece[:, e, size]]
+        word, start, _, number = self._long_to(e)
+        if len(word):
+            np.add.at(sums, (word, e + 1), sums[word, start] * chance[number])
 
     def forward(self, chance: np.ndarray) -> np.ndarray:
         """Probability of each prefix: words x positions x languages."""
@@ -115,10 +156,26 @@ class Lattice:
         sums = np.zeros((n, width + 1, chance.shape[1]))
         sums[:, 0] = 1
         for e in range(width):
-            for size in range(min(e + 1, _LONGEST_PIECE)):
-                sums[:, e + 1] += sums[:, e - size] * chance[self.piece[:, e, size]]
+            self._advance(sums, chance, e)
         return sums
 
+    def logs(self, chance: np.ndarray) -> np.ndarray:
+        """Log-probability of each whole word in each language, however long it is."""
+        n, width, _ = self.piece.shape
+        sums = np.zeros((n, width + 1, chance.shape[1]))
+        sums[:, 0] = 1
+        scale = np.zeros((n, chance.shape[1]))
+        for e in range(width):
+            self._advance(sums, chance, e)
+            if e % _RESCALED == _RESCALED - 1:
+                # What later sums build on is brought back to 1, so that it never vanishes.
+                going = self.lengths > e + 1
+                last = sums[going, max(0, e + 2 - self.reach):e + 2]
+                most = last.max(axis=1)
+                sums[going, max(0, e + 2 - self.reach):e + 2] = last / most[:, None]
+                scale[going] += np.log(most)
+        return np.log(self.whole(sums)) + scale
+
     def whole(self, sums: np.ndarray) -> np.ndarray:
         return sums[np.arange(len(sums)), self.lengths]
 
@@ -130,19 +187,23 @@ class Lattice:
         after[np.arange(n), self.lengths] = 1
         p = chance[:, 0]
         for e in range(width, 0, -1):
-            for size in range(min(e, _LONGEST_PIECE)):
+            for size in range(min(e, _SHORT)):
                 after[:, e - 1 - size] += after[:, e] * p[self.piece[:, e - 1, size]]
+            word, start, _, k = self._long_to(e - 1)
+            np.add.at(after, (word, start), after[word, e] * p[k])
         uses, scale = np.zeros(len(p)), times / after[:, 0]
         for e in range(width):
-            for size in range(min(e + 1, _LONGEST_PIECE)):
+            for size in range(min(e + 1, _SHORT)):
                 k = self.piece[:, e, size]
                 uses += np.bincount(k, before[:, e - size] * p[k] * after[:, e + 1] * scale,
                                     minlength=len(p))
-        return uses
+        word, start, last, k = self.long
+        return uses + np.bincount(k, before[word, start] * p[k] * after[word, last + 1] * scale[word],
+                                  minlength=len(p))
 
 
 def stretches(word: str) -> list[str]:
-    """A word as the lattice reads it: a blank first, and cut if it is very long."""
+    """A word to learn from: a blank first, and cut if it is very long."""
     word = " " + word
     return [word[i:i + _STRETCH] for i in range(0, len(word), _STRETCH)]
 
@@ -212,16 +273,21 @@ class Scorer:
     def _score(self, new: list[str]) -> list[int]:
         """Rows of ``scores`` for blank-free pieces of text; -1 for those without letters."""
         found = [_WORD.findall(p.lower()) for p in new]
-        cut = [s for ws in found for w in ws for s in stretches(w)]
+        cut = [" " + w for ws in found for w in ws]
         logs = np.zeros((len(cut), len(self.model.languages)))
-        # Stretches of like length together keep the lattices narrow.
-        order = np.argsort([len(c) for c in cut], kind="stable")
-        for k in range(0, len(cut), 5_000):
-            part = order[k:k + 5_000]
-            lattice = Lattice(self.table, [cut[i] for i in part])
-            logs[part] = np.log(lattice.whole(lattice.forward(self.model.chance)))
+        # Words of like length together keep the lattices narrow.
+        lengths = np.fromiter(map(len, cut), np.int64, len(cut))
+        order = np.argsort(lengths, kind="stable")
+        start = 0
+        while start < len(cut):
+            size = max(1, min(5_000, _CELLS // lengths[order[start]]))
+            while size > 1 and start + size < len(cut) and size * lengths[order[start + size - 1]] > 2 * _CELLS:
+                size //= 2
+            part = order[start:start + size]
+            logs[part] = Lattice(self.table, [cut[i] for i in part]).logs(self.model.chance)
+            start += size
         sums = np.vstack([np.zeros((1, len(self.model.languages))), np.cumsum(logs, axis=0)])
-        sizes = np.array([sum(len(stretches(w)) for w in ws) for ws in found])
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
         ends = np.cumsum(sizes)
         first = len(self.scores)
         self.scores = np.vstack([self.scores, sums[ends] - sums[ends - sizes]])
@@ -245,8 +311,11 @@ class Scorer:
             yield self.model.languages[best], float(1 / np.exp(logs - logs[best]).sum())
 
 
-def language_of(spark: SparkSession, model: LanguageModel) -> Callable[[str], Column]:
-    """A function of a text column that gives a struct of lang_pred and score."""
+def language_of(spark: SparkSession, model: LanguageModel, once: bool = False) -> Callable[[str], Column]:
+    """A function of a text column that gives a struct of lang_pred and score.
+
+    With ``once``, Spark leaves it where it stands in a query.
+    """
     shared = words.to_workers(spark, model)
     key = f"language-{uuid.uuid4()}"
 
@@ -258,7 +327,7 @@ def language_of(spark: SparkSession, model: LanguageModel) -> Callable[[str], Co
                      for x in scorer.predict(part)]
             yield pd.DataFrame(found, columns=["lang_pred", "score"])
 
-    return predict
+    return predict.asNondeterministic() if once else predict
 
 
 def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -273,10 +342,16 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
 
-def drop_unreadable(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Rows whose language is known to the model, with all their columns.
+def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Readable documents, with ``lang`` filled in where it is missing, and all other columns.
 
-    Null texts and texts without a letter go; if the model knows no language,
-    every row goes.
+    Null texts and texts without a letter go.  If the model knows no language, it cannot
+    tell what is readable, and every row stays as it is.
     """
-    return docs.where(language_of(docs.sparkSession, model)("text")["lang_pred"] != UNKNOWN)
+    if not model.languages:
+        return docs
+    # The filter must not be moved before the prediction, which would then be made twice.
+    found = docs.withColumn("_found", language_of(docs.sparkSession, model, once=True)("text"))
+    lang = F.coalesce("lang", "_found.lang_pred") if "lang" in docs.columns else None
+    kept = found.where(F.col("_found.lang_pred") != UNKNOWN)
+    return (kept.withColumn("lang", lang) if lang is not None else kept).select(docs.columns)
