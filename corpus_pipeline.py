@@ -3,6 +3,10 @@
 Each stage takes (spark, docs, base_dir) and returns a table, which is written as
 Parquet and read again as the next one's documents.  All stages but the last
 return the columns of ``documents``.
+
+The first stage drops null texts and those without a letter.  Rows that repeat one
+another, as whole rows, stay together or go together; rows without doc_id pass
+through.  An empty table gives an empty one at every stage.
 """
 
 from __future__ import annotations
@@ -17,9 +21,9 @@ from tillroll.llm.tables import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents in which no language can be recognised."""
+    """Fill in missing languages, and drop documents in which none can be recognised."""
     model = language.train(docs, words.tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    return language.drop_unreadable(docs, model)
+    return language.label_languages(docs, model)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
