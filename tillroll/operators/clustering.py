@@ -10,11 +10,10 @@ the same start whatever the partitioning.  A configuration stops when a round
 leaves every assignment unchanged: a k-means fixed point, where each centroid
 is the mean of its members and each point sits with its nearest centroid.
 
-The silhouette is exact: it needs every pairwise distance, so the points are
-cut into blocks of at most ``block_size`` rows, each pair of blocks is one
-task that sums distances per point and cluster in NumPy, and Spark adds the
-block results up.  Work grows with the square of the point count, as the
-measure itself does; no task ever holds more than two blocks.
+The silhouette is exact: it needs every pairwise distance, so blocks of at most
+``block_size`` points are sent to all tasks one after the other, and each task adds
+up its points' distances by cluster.  Nothing is shuffled.  Work grows with the
+square of the point count, as the measure itself does.
 """
 
 from __future__ import annotations
@@ -247,54 +246,20 @@ def cluster_inertia(labeled: DataFrame, columns: Sequence[str] = tuple(Z_COLUMNS
     return out.withColumn("inertia", total)
 
 
-def silhouette_parts(labeled: DataFrame, labels: Sequence[str], columns: Sequence[str] = tuple(Z_COLUMNS),
-                     key: str = "customer_id", block_size: int = 2048) -> DataFrame:
-    """Per point and labelling: sums of Euclidean distances to each cluster's members.
-
-    Returns ``(key, labeling, cluster, dist_sum)`` for every cluster of every
-    labelling in ``labels``.
-    """
-    cols = list(columns)
-    labels = list(labels)
-    n = labeled.count()
-    blocks = max(1, math.ceil(n / block_size))
-    pts = labeled.select(key, *cols, *labels,
-                         F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int").alias("_blk"))
-    others = F.sequence(F.lit(0), F.lit(blocks - 1))
-    as_row = pts.select("*", F.explode(others).alias("_o")).select(
-        "*", (F.col("_blk") * blocks + F.col("_o")).alias("_pair"), F.lit(0).alias("_role"))
-    as_col = pts.select("*", F.explode(others).alias("_o")).select(
-        "*", (F.col("_o") * blocks + F.col("_blk")).alias("_pair"), F.lit(1).alias("_role"))
-    both = as_row.unionByName(as_col).drop("_o", "_blk")
-    def block_pair(pdf: pd.DataFrame) -> pd.DataFrame:
-        rows = pdf[pdf["_role"] == 0]
-        colp = pdf[pdf["_role"] == 1]
-        if rows.empty or colp.empty:
-            return pd.DataFrame({key: [], "labeling": [], "cluster": [], "dist_sum": []})
-        a = rows[cols].to_numpy(dtype=np.float64)
-        b = colp[cols].to_numpy(dtype=np.float64)
-        d = np.sqrt(np.maximum(((a[:, None, :] - b[None, :, :]) ** 2).sum(2), 0.0))
-        parts = []
-        for lab in labels:
-            lb = colp[lab].to_numpy()
-            k = int(lb.max()) + 1
-            onehot = np.zeros((len(lb), k))
-            onehot[np.arange(len(lb)), lb] = 1.0
-            sums = d @ onehot
-            present = onehot.sum(0) > 0
-            ids = np.repeat(rows[key].to_numpy(), present.sum())
-            cl = np.tile(np.nonzero(present)[0], len(rows))
-            parts.append(pd.DataFrame({key: ids, "labeling": lab, "cluster": cl.astype(np.int32),
-                                       "dist_sum": sums[:, present].ravel()}))
-        return pd.concat(parts, ignore_index=True)
-
-    schema = f"{key} string, labeling string, cluster int, dist_sum double"
-    partial = both.groupBy("_pair").applyInPandas(block_pair, schema)
-    return partial.groupBy(key, "labeling", "cluster").agg(F.sum("dist_sum").alias("dist_sum"))
+def _cluster_sizes(labeled: DataFrame, labels: Sequence[str]) -> dict[str, np.ndarray]:
+    """Members of each cluster 0, 1, ... for every labelling."""
+    counts = labeled.select(F.explode(F.array(*[
+        F.struct(F.lit(lab).alias("labeling"), F.col(lab).alias("cluster")) for lab in labels])).alias("l")
+    ).groupBy("l.labeling", "l.cluster").count().collect()  # one row per cluster
+    sizes = {lab: np.zeros(1 + max((r["cluster"] for r in counts if r["labeling"] == lab), default=0))
+             for lab in labels}
+    for r in counts:
+        sizes[r["labeling"]][r["cluster"]] = r["count"]
+    return sizes
 
 
 def silhouettes(labeled: DataFrame, labels: Sequence[str], columns: Sequence[str] = tuple(Z_COLUMNS),
-                key: str = "customer_id", block_size: int = 2048) -> DataFrame:
+                key: str = "customer_id", block_size: int = 200_000) -> DataFrame:
     """Exact Euclidean silhouette of every point for each labelling in ``labels``.
 
     ``a`` is the mean distance to the other members of the point's cluster,
@@ -302,23 +267,61 @@ def silhouettes(labeled: DataFrame, labels: Sequence[str], columns: Sequence[str
     ``(b - a) / max(a, b)``, 0 for a point alone in its cluster or when both are 0.
     Returns ``(key, labeling, cluster, silhouette)``.
     """
-    labels = list(labels)
-    parts = silhouette_parts(labeled, labels, columns, key, block_size)
-    long = labeled.select(key, F.explode(F.array(*[
-        F.struct(F.lit(lab).alias("labeling"), F.col(lab).alias("own")) for lab in labels])).alias("l")
-    ).select(key, "l.labeling", "l.own")
-    sizes = long.groupBy("labeling", F.col("own").alias("cluster")).agg(F.count(F.lit(1)).alias("size"))
-    p = (parts.join(F.broadcast(sizes), ["labeling", "cluster"])
-         .join(long, [key, "labeling"]))
-    own = F.col("cluster") == F.col("own")
-    g = p.groupBy(key, "labeling", "own").agg(
-        F.max(F.when(own, F.col("size"))).alias("own_size"),
-        F.max(F.when(own & (F.col("size") > 1), F.col("dist_sum") / (F.col("size") - 1))).alias("a"),
-        F.min(F.when(~own, F.col("dist_sum") / F.col("size"))).alias("b"))
-    s = (F.when((F.col("own_size") <= 1) | F.col("b").isNull(), F.lit(0.0))
-         .when(F.greatest("a", "b") == 0, F.lit(0.0))
-         .otherwise((F.col("b") - F.col("a")) / F.greatest("a", "b")))
-    return g.select(key, "labeling", F.col("own").alias("cluster"), s.alias("silhouette"))
+    cols, labels = list(columns), list(labels)
+    sizes = _cluster_sizes(labeled, labels)
+    blocks = max(1, math.ceil(sum(sizes[labels[0]]) / block_size))
+    schema = ", ".join([f"{key} string", *(f"{c} double" for c in cols), *(f"{lab} int" for lab in labels),
+                        "_sums array<double>"])
+    points = labeled.select(key, *cols, *labels, F.array().cast("array<double>").alias("_sums"))
+    for block in range(blocks):
+        # A block has a bounded number of points; they meet all others where those are.
+        others = labeled.where(F.pmod(F.xxhash64(key), F.lit(blocks)) == block).select(*cols, *labels).toPandas()
+        shared = labeled.sparkSession.sparkContext.broadcast(
+            (others[cols].to_numpy(np.float64),
+             np.hstack([np.eye(len(sizes[lab]))[others[lab].to_numpy()] for lab in labels])))
+        points = points.mapInPandas(_add_distances(shared, cols), schema)
+        if blocks > 1:
+            points = materialize(points)
+
+    def score(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            sums, start = np.array(pdf["_sums"].tolist()), 0
+            for lab in labels:
+                size, rows = sizes[lab], np.arange(len(pdf))
+                total, own = sums[:, start:start + len(size)], pdf[lab].to_numpy()
+                start += len(size)
+                a = total[rows, own] / np.maximum(size[own] - 1, 1)
+                mean = np.where(size > 0, total / np.maximum(size, 1), np.inf)
+                mean[rows, own] = np.inf
+                b = mean.min(axis=1)
+                most = np.maximum(a, b)
+                known = (size[own] > 1) & np.isfinite(b) & (most > 0)
+                found = np.where(known, b - a, 0) / np.where(known, most, 1)
+                yield pd.DataFrame({key: pdf[key], "labeling": lab, "cluster": own, "silhouette": found})
+
+    return points.mapInPandas(score, f"{key} string, labeling string, cluster int, silhouette double")
+
+
+def _add_distances(shared, cols: list[str]):
+    """Add each point's distances to a block of points, summed up by cluster, to ``_sums``."""
+    def add(batches):
+        others, member = shared.value
+        step = max(1, 2_000_000 // max(len(others), 1))
+        for pdf in batches:
+            x = pdf[cols].to_numpy(np.float64)
+            sums = []
+            for k in range(0, len(x), step):
+                square = sum((x[k:k + step, j, None] - others[:, j]) ** 2 for j in range(len(cols)))
+                sums.append(np.sqrt(square) @ member)
+            if sums:
+                before = np.array(pdf["_sums"].tolist())
+                sums = np.concatenate(sums)
+                pdf["_sums"] = list(sums + before if before.size else sums)
+            yield pdf
+
+    return add
 
 
 def silhouette_scores(labeled: DataFrame, columns: Sequence[str] = tuple(Z_COLUMNS),

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillroll.functions.expr import round_half_even, whole_days_between
@@ -49,54 +49,47 @@ def iqr_fences(df: DataFrame, column: str, k: float = 1.5) -> DataFrame:
                     (F.col("p75") + k * iqr).alias("upper"))
 
 
+def _within(df: DataFrame, column: str, k: float) -> tuple[Row, DataFrame]:
+    """The fences of ``column``, and the rows within them."""
+    fences = iqr_fences(df, column, k).first()  # a few numbers, worked out once
+    if fences is None:  # no values, so no fences
+        return Row(p25=None, p75=None, lower=None, upper=None), df.where("false")
+    return fences, df.where(F.col(column).between(fences.lower, fences.upper))
+
+
 def iqr_filter(df: DataFrame, column: str, k: float = 1.5) -> DataFrame:
     """Rows with ``p25 - k IQR <= column <= p75 + k IQR``, bounds included."""
-    fences = iqr_fences(df, column, k).select(F.struct("lower", "upper")).scalar()
-    return df.where(F.col(column).between(fences.getField("lower"), fences.getField("upper")))
+    return _within(df, column, k)[1]
 
 
 def iqr_filter_sequential(df: DataFrame, columns: Sequence[str] = tuple(RFM_FEATURES),
                           k: float = 1.5) -> DataFrame:
     """Apply ``iqr_filter`` column by column, each on the survivors of the previous step.
 
-    Each step's survivors are materialized, so every step plans over a stored
-    table instead of re-deriving all earlier fences.
+    The rows are stored once; each step only adds its fences to the filter.
     """
     out = materialize(df)
     for c in columns:
-        out = materialize(iqr_filter(out, c, k))
+        out = iqr_filter(out, c, k)
     return out
 
 
 def outlier_audit(df: DataFrame, columns: Sequence[str] = tuple(RFM_FEATURES),
                   k: float = 1.5) -> DataFrame:
     """One row per trim step with customers before, removed, the fences and percent removed,
-    then a ``total`` row.  Each figure is a scalar subquery over the step's input."""
-    spark = df.sparkSession
+    then a ``total`` row."""
+    current = materialize(df)
+    first = before = current.count()
     rows = []
-    df = materialize(df)
-    current = df
     for step, c in enumerate(columns, start=1):
-        fences = iqr_fences(current, c, k).select(F.struct("lower", "upper")).scalar()
-        kept = current.where(F.col(c).between(fences.getField("lower"), fences.getField("upper")))
-        before = current.select(F.count(F.lit(1))).scalar()
-        after = kept.select(F.count(F.lit(1))).scalar()
-        rows.append(spark.range(1).select(
-            F.lit(step).alias("step"), F.lit(c).alias("feature"), before.alias("before"),
-            (before - after).alias("removed"), fences.getField("lower").alias("lower"),
-            fences.getField("upper").alias("upper")))
-        current = materialize(kept)
-    before = df.select(F.count(F.lit(1))).scalar()
-    after = current.select(F.count(F.lit(1))).scalar()
-    rows.append(spark.range(1).select(
-        F.lit(len(columns) + 1).alias("step"), F.lit("total").alias("feature"),
-        before.alias("before"), (before - after).alias("removed"),
-        F.lit(None).cast("double").alias("lower"), F.lit(None).cast("double").alias("upper")))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out.withColumn("pct_removed", F.try_divide(100.0 * F.col("removed"), F.col("before"))) \
-        .withColumn("step", F.col("step").cast("int"))
+        fences, current = _within(current, c, k)
+        after = current.count()
+        rows.append((step, c, before, before - after, fences.lower, fences.upper))
+        before = after
+    rows.append((len(columns) + 1, "total", first, first - before, None, None))
+    return (df.sparkSession.createDataFrame(rows, "step int, feature string, before bigint, removed bigint, "
+                                                  "lower double, upper double")
+            .withColumn("pct_removed", F.try_divide(100.0 * F.col("removed"), F.col("before"))))
 
 
 def standardize(df: DataFrame, columns: Sequence[str], prefix: str = "z_",

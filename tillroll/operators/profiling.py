@@ -150,30 +150,25 @@ def sample_rows(df: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson correlation of every ordered pair of ``columns`` (pairwise complete).
+    """Pearson correlation of every ordered pair of ``columns`` over the rows that have them all.
 
-    NULL when either variable is constant; the diagonal is 1 otherwise.  One
-    aggregate computes all pairs.
+    NULL when either variable is constant; the diagonal is 1 otherwise.  Values are
+    centred first, so that large ones with little spread lose no digits.
     """
     cols = list(columns)
-    aggs = []
-    pairs = []
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            ya, xb = F.col(a).cast("double"), F.col(b).cast("double")
-            aggs += [F.regr_sxy(ya, xb).alias(f"sxy_{i}_{j}"), F.regr_sxx(ya, xb).alias(f"sxx_{i}_{j}"),
-                     F.regr_syy(ya, xb).alias(f"syy_{i}_{j}")]
-            pairs.append((i, j))
-    agg = df.agg(*aggs)
-    structs = []
-    for i, j in pairs:
-        sxy, sxx, syy = F.col(f"sxy_{i}_{j}"), F.col(f"sxx_{i}_{j}"), F.col(f"syy_{i}_{j}")
-        ok = (sxx > 0) & (syy > 0)
-        r = F.when(ok, F.lit(1.0) if i == j else
-                   F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sxy / F.sqrt(sxx * syy))))
-        structs.append(F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"), r.alias("corr")))
-        if i != j:
-            structs.append(F.struct(F.lit(cols[j]).alias("col_a"), F.lit(cols[i]).alias("col_b"),
-                                    r.alias("corr")))
-    return agg.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
+    rows = df.select(*(F.col(c).cast("double").alias(c) for c in cols)).dropna()
+    stats = rows.select(F.struct(*(F.avg(c).alias(f"mean_{c}") for c in cols),
+                                 *((F.min(c) < F.max(c)).alias(f"varies_{c}") for c in cols))).scalar()
+    centred = rows.select(*((F.col(c) - stats.getField(f"mean_{c}")).alias(c) for c in cols))
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    sums = centred.agg(*(F.sum(F.col(a) * F.col(b)).alias(f"{a}*{b}") for a, b in pairs))
+
+    def cell(a: str, b: str) -> F.Column:
+        first, second = sorted((a, b), key=cols.index)
+        r = F.lit(1.0) if a == b else F.col(f"`{first}*{second}`") / F.sqrt(
+            F.col(f"`{a}*{a}`") * F.col(f"`{b}*{b}`"))
+        varies = stats.getField(f"varies_{a}") & stats.getField(f"varies_{b}")
+        return F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+                        F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("corr"))
+
+    return sums.select(F.explode(F.array(*(cell(a, b) for a in cols for b in cols))).alias("r")).select("r.*")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.expr import WEEKDAY_NAMES, month_name, weekday_name
+from tillroll.session import materialize
 
 
 def add_time_parts(tx: DataFrame, ts: str = "invoice_ts") -> DataFrame:
@@ -125,7 +126,7 @@ def sales_patterns(tx: DataFrame, n: int = 10) -> DataFrame:
                                             F.col("sales").alias("value"), "rank")
     products = top_products(tx, n).select(F.lit("product").alias("breakdown"), "label",
                                           F.col("sales").alias("value"), "rank")
-    means = period_means(tx)
+    means = materialize(period_means(tx))  # a few rows, read three times
     month = means.where(F.col("period_type") == "month").select(
         F.lit("month").alias("breakdown"), F.col("period").cast("string").alias("label"),
         F.col("avg_sales").alias("value"), F.lit(None).cast("int").alias("rank"))

@@ -189,20 +189,30 @@ def series_tail(series: DataFrame, n: int = 90, keys: Sequence[str] = KEYS, date
     return series.withColumn("back", back.cast("int")).where(F.col("back") <= n)
 
 
+def wide_scaled(split: DataFrame, features: Sequence[str] = tuple(FEATURES),
+                keys: Sequence[str] = KEYS, date: str = "day") -> DataFrame:
+    """Rows of ``split`` with every feature replaced by its z-score, in place.
+
+    Means and population deviations come from each series' train rows (one
+    window over the series, so one shuffle for all features); ``x - mean``
+    when the deviation is 0.  Series without train rows are dropped.
+    """
+    w = Window.partitionBy(*keys)
+    train = F.col("split") == "train"
+    cols = []
+    for c in features:
+        x = F.col(c).cast("double")
+        m = F.avg(F.when(train, x)).over(w)
+        sd = F.stddev_pop(F.when(train, x)).over(w)
+        cols.append(F.when((sd == 0) | sd.isNull(), x - m).otherwise((x - m) / sd).alias(c))
+    has_train = F.max(train.cast("int")).over(w) == 1
+    return (split.select(*keys, date, "sales", "split", *cols, has_train.alias("_t"))
+            .where("_t").drop("_t"))
+
+
 def standardize_features(split: DataFrame, features: Sequence[str] = tuple(FEATURES),
                          keys: Sequence[str] = KEYS, date: str = "day") -> DataFrame:
-    """Long-form z-scores ``(series, day, feature, z)`` with each series' train mean and
-    population deviation; ``x - mean`` when the deviation is 0.  Series without
-    train rows are absent."""
-    keys = list(keys)
-    long = split.select(*keys, date, "split", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x")) for c in features
-    ])).alias("kv")).select(*keys, date, "split", "kv.feature", "kv.x")
-    wk = Window.partitionBy(*keys, "feature")
-    is_train = F.col("split") == "train"
-    mean = F.avg(F.when(is_train, F.col("x"))).over(wk)
-    std = F.stddev_pop(F.when(is_train, F.col("x"))).over(wk)
-    out = long.withColumn("_m", mean).withColumn("_s", std).where(F.col("_m").isNotNull())
-    z = F.when((F.col("_s") == 0) | F.col("_s").isNull(), F.col("x") - F.col("_m")).otherwise(
-        (F.col("x") - F.col("_m")) / F.col("_s"))
-    return out.select(*keys, date, "feature", z.alias("z"))
+    """``wide_scaled`` in long form: one row per series, day and feature with its ``z``."""
+    scaled = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("z")) for c in features]))
+    return (wide_scaled(split, features, keys, date).select(*keys, date, scaled.alias("kv"))
+            .select(*keys, date, "kv.feature", "kv.z"))

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.functions.expr import line_amount, valid_sale
-from tillroll.operators import cleaning, profiling
+from tillroll.operators import cleaning, profiling, sales
 from tillroll.sources.tables import invoice_lines
 
 # A line records a sale when quantity and price are positive (NaN price fails).
@@ -159,10 +158,7 @@ CORRELATION_VARIABLES = ["quantity", "price", "total_sales", "year", "month", "d
 
 def sales_correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pearson correlations of line measures and calendar parts over clean sales lines."""
-    t = F.col("invoice_ts")
-    lines = cleaning.clean_sales_lines(invoice_lines(spark, base_dir)).select(
-        "quantity", "price", "total_sales", F.year(t).alias("year"), F.month(t).alias("month"),
-        F.dayofmonth(t).alias("day"), F.weekday(t).alias("day_of_week"), F.hour(t).alias("hour"))
+    lines = sales.add_time_parts(cleaning.clean_sales_lines(invoice_lines(spark, base_dir)))
     return profiling.correlation_matrix(lines, CORRELATION_VARIABLES)
 
 

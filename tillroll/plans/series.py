@@ -325,7 +325,7 @@ FROM fm JOIN r USING (series_key)
 
 def _linear(spark: SparkSession, base_dir: str) -> DataFrame:
     split = materialize(_split(spark, base_dir))
-    wide = materialize(models.wide_scaled(split))
+    wide = materialize(series.wide_scaled(split))
     return models.ols_predict(wide, models.ols_fit(wide))
 
 
