@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from itertools import product
 
 import numpy as np
 import pytest
@@ -84,3 +85,15 @@ def test_forecast_job_writes_its_tables(spark, data_dir, tmp_path):
     assert len(ahead) == 30 * len(best) and not ahead.duplicated(key).any()
     assert np.allclose(ahead.lower_bound, 0.85 * ahead.forecasted_sales)
     assert np.allclose(ahead.upper_bound, 1.15 * ahead.forecasted_sales)
+
+
+def test_smoothing_weights_are_the_best_ones():
+    rng = np.random.default_rng(6)
+    for n, drift in ((40, 0.0), (150, 1.0), (200, 3.0)):
+        y = 50 + np.tile(rng.normal(size=7) * 8, n // 7 + 1)[:n] + np.cumsum(rng.normal(size=n)) * drift
+        y += rng.normal(size=n) * 4
+        z = (y - y[0]) / np.abs(y - y[0]).max()
+        least, weights, _ = smoothing.fit(z)
+        around = [np.clip(np.linspace(w - 0.02, w + 0.02, 7), 0, 1) for w in weights]
+        for grid in (np.array(list(product(*around))), np.array(list(product(np.linspace(0, 1, 11), repeat=3)))):
+            assert smoothing._try(z, grid, (np.inf, None, None))[0] >= least * (1 - 1e-5)
