@@ -6,8 +6,10 @@ import re
 import tracemalloc
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests.llm.texts import by_id, table, word_pool
+from tillroll.llm import url_filter
 from tillroll.llm.benchmark_leaks import Item, Matcher, common_in_order, find_leaks
 from tillroll.llm.secret_scan import BASE_RULES, Scanner, scan_secrets
 from tillroll.llm.url_filter import judge_urls
@@ -98,3 +100,20 @@ def test_long_runs_take_little_memory():
     assert scanner.spans(text) == [(0, 2, len(text))]
     assert tracemalloc.get_traced_memory()[1] < 30e6
     tracemalloc.stop()
+
+
+def test_url_model_on_sites_it_has_not_seen(spark):
+    """Every fifth labelled address is left out in turn; no two share a site."""
+    labelled = [(u, True) for u in url_filter.WANTED_URLS] + [(u, False) for u in url_filter.UNWANTED_URLS]
+    random.Random(3).shuffle(labelled)
+    right = {True: [], False: []}
+    for fold in range(5):
+        known = [x for k, x in enumerate(labelled) if k % 5 != fold]
+        model = url_filter.train_model(spark, *([u for u, wanted in known if wanted == side] for side in (True, False)))
+        url = F.col("url")
+        rows = spark.createDataFrame(labelled[fold::5], "url string, wanted boolean").withColumn(
+            "grams", url_filter.grams(url_filter.host_of(url), url_filter.path_of(url)))
+        for r in model.transform(rows).select("wanted", "prediction").collect():
+            right[r.wanted].append(r.wanted == (r.prediction == 0))
+    shares = {side: np.mean(found) for side, found in right.items()}
+    assert shares[True] >= 0.9 and shares[False] >= 0.7, shares

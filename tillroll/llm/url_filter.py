@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FEATURES = 4096
-GRAM_LENGTHS = (3, 4, 5)
+WANTED_WEIGHT = 2.0  # a wanted page that is lost costs more than an unwanted one that stays
+GRAM_LENGTHS = (2, 3, 4, 5)
 
 
 class UrlRule(NamedTuple):
@@ -38,6 +39,7 @@ RULES = (
 
 # Made-up addresses of the kinds of site that a text corpus wants, and does not.
 WANTED_URLS = (
+    "",  # a missing address says nothing against a page
     "https://www.city-library.example.org/catalogue/novels",
     "https://news.morning-post.example.com/en/2023/10",
     "http://blog.garden-notes.example.net/2021/05/roses.html",
@@ -78,6 +80,36 @@ WANTED_URLS = (
     "https://m.together.example.org/fr/36",
     "http://blog.father-time.example.net/de/5",
     "https://this-and-that.example.org/en/118",
+    "https://www.riverside-clinic.example/appointments",
+    "https://bakery-on-main.example/opening-hours",
+    "https://www.parliament.example/debates/2022/march",
+    "https://physics.university.example/lectures/optics.pdf",
+    "https://www.railway-times.example/stations/central",
+    "https://wiki.linux-users.example/index.php?title=Kernel",
+    "https://maps.hiking-club.example/routes/lake-loop",
+    "https://www.insurance-advice.example/home/flood-cover",
+    "https://radio.public-broadcast.example/programmes/jazz",
+    "https://jobs.engineering-firm.example/vacancies/surveyor",
+    "https://www.botanical-garden.example/plants/fern",
+    "https://support.printer-maker.example/drivers/laser-200",
+    "https://www.primary-school.example/term-dates",
+    "https://archive.daily-gazette.example/1998/07/14/front-page",
+    "https://www.chess-federation.example/ratings",
+    "https://poems.example/collections/winter-evenings",
+    "https://www.fire-brigade.example/safety/smoke-alarms",
+    "https://www.bank-of-lakes.example/branches",
+    "https://dictionary.example/define/umbrella",
+    "https://www.village-hall.example/events?month=6",
+    "https://code.small-projects.example/parser/issues/41",
+    "https://www.furniture-workshop.example/oak-tables",
+    "https://www.veterinary-surgeon.example/advice/puppies",
+    "https://film-reviews.example/classics/1954",
+    "https://www.tax-office.example/forms/income",
+    "https://podcast.economics.example/episodes/inflation",
+    "https://www.bus-company.example/timetable/42",
+    "https://language-course.example/lessons/verbs",
+    "https://www.orchestra.example/season/programme",
+    "https://birdwatching.example/species/kingfisher",
 )
 UNWANTED_URLS = (
     "https://www.best-casino.example.com/en/bonus",
@@ -102,6 +134,50 @@ UNWANTED_URLS = (
     "https://replica-watches-cheap.example.org/es/sale",
     "https://ads-network.example.net/en/click/5",
     "http://click-track.example.org/en/ads?ref=x",
+    "https://mega-jackpot-slots.example/spin-now",
+    "https://www.roulette-bonus.example/register?ref=77",
+    "https://vip-casino-club.example/free-chips",
+    "https://betting-tips-winner.example/today",
+    "https://sure-bets-daily.example/odds",
+    "https://nude-webcams.example/rooms/12",
+    "https://www.sex-dating-tonight.example/join",
+    "https://xxx-porn-tube.example/videos/881",
+    "https://hot-adult-dating.example/profiles",
+    "https://cheap-viagra-pills.example/order-now",
+    "https://diet-pills-miracle.example/buy",
+    "https://payday-loans-fast.example/apply-now",
+    "https://instant-cash-loans.example/no-credit-check",
+    "https://get-rich-quick.example/free-money",
+    "https://crypto-giveaway-win.example/claim",
+    "https://replica-handbags-cheap.example/sale",
+    "https://free-download-crack-keygen.example/serial",
+    "https://buy-backlinks-seo.example/packages",
+    "https://cheap-seo-links.example/order",
+    "https://popup-ads-click.example/track?ref=3",
+    "https://claim-your-prize.example/winner",
+    "https://buy-followers-cheap.example/likes",
+    "https://online-casino-slots.example/bonus",
+    "https://casino-jackpot-win.example/play",
+    "https://poker-bonus-free.example/chips",
+    "https://slots-free-spins.example/casino",
+    "https://live-betting-odds.example/bonus",
+    "https://sports-bets-bonus.example/free-bet",
+    "https://adult-sex-videos.example/xxx",
+    "https://porn-videos-free.example/watch",
+    "https://live-sex-cams.example/adult",
+    "https://xxx-dating-adult.example/chat",
+    "https://viagra-online-cheap.example/buy",
+    "https://buy-pills-cheap.example/viagra",
+    "https://weight-loss-pills.example/order-now",
+    "https://fast-cash-loans.example/apply",
+    "https://bad-credit-loans.example/apply-now",
+    "https://make-money-fast.example/join",
+    "https://win-free-prize.example/claim",
+    "https://free-crypto-money.example/giveaway",
+    "https://cheap-replica-watches.example/buy",
+    "https://free-crack-download.example/keygen",
+    "https://seo-backlinks-cheap.example/buy-links",
+    "https://click-ads-track.example/popup",
 )
 
 
@@ -133,9 +209,10 @@ def train_model(spark: SparkSession, wanted=WANTED_URLS, unwanted=UNWANTED_URLS)
     table = spark.range(1).select(F.explode(F.array(
         *(F.struct(F.lit(u).alias("url"), F.lit(label).alias("label"))
           for urls, label in ((wanted, 0.0), (unwanted, 1.0)) for u in urls))).alias("x"))
-    rows = table.select("x.*").select("label", grams(host_of(url), path_of(url)).alias("grams"))
+    weight = F.when(F.col("label") == 0, WANTED_WEIGHT).otherwise(1.0)
+    rows = table.select("x.*").select("label", weight.alias("weight"), grams(host_of(url), path_of(url)).alias("grams"))
     hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features")
-    fitted = LogisticRegression(regParam=0.001, standardization=False).fit(
+    fitted = LogisticRegression(regParam=0.001, standardization=False, weightCol="weight").fit(
         hashing.transform(rows).coalesce(1))
     return PipelineModel([hashing, fitted])
 
