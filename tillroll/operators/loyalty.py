@@ -1,4 +1,4 @@
-"""Who comes back: cohorts, segments month by month, and the chance of a next purchase."""
+"""Who comes back: cohorts, segments and sales month by month, and the chance of a next purchase."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.expr import whole_days_between
+from tillroll.functions.expr import has_customer, whole_days_between
 from tillroll.operators.customers import RFM_FEATURES, rfm
+from tillroll.session import materialize
 
 
 def month_of(time: str):
@@ -130,3 +131,39 @@ def score_repeat_purchases(customers: DataFrame, path: str) -> DataFrame:
     for c, mean, deviation, coefficient in zip(RFM_FEATURES, model.means, model.deviations, model.coefficients):
         score = score + coefficient * (F.log1p(F.col(c).cast("double")) - mean) / deviation
     return customers.withColumn("probability", 1 / (1 + F.exp(-score)))
+
+
+def sales_bridge(sales: DataFrame) -> DataFrame:
+    """Each month's change in sales, split by what customers did.
+
+    ``sales`` are clean sales lines, guests' included.  One row per month from the first to
+    the last sale: previous, new_customers, returning (not seen the month before), growing,
+    shrinking, lost (bought the month before only), guests and sales.  The previous month's
+    sales and the six parts add up to ``sales``.
+    """
+    monthly = (sales.groupBy(F.when(has_customer(), F.col("customer_id")).alias("customer_id"),
+                             month_of("invoice_ts").alias("month")).agg(F.sum("total_sales").alias("amount")))
+    monthly = materialize(monthly)  # a row for each customer and month
+    order = Window.partitionBy("customer_id").orderBy("month")
+    after = F.add_months("month", 1)
+    known = (monthly.where("customer_id is not null")
+             .select("*", F.lag("month").over(order).alias("last"), F.lag("amount").over(order).alias("before"),
+                     F.lead("month").over(order).alias("next")))
+    change = F.when(F.col("last") == F.add_months("month", -1), F.col("amount") - F.col("before"))
+    moves = known.select("month", F.when(F.col("last").isNull(), F.col("amount")).alias("new_customers"),
+                         F.when(F.col("last").isNotNull() & change.isNull(), F.col("amount")).alias("returning"),
+                         F.when(change > 0, change).alias("growing"), F.when(change < 0, change).alias("shrinking"),
+                         F.lit(None).cast("double").alias("lost"))
+    gone = known.where(F.col("next").isNull() | (F.col("next") > after)).select(after.alias("month"),
+                                                                              (-F.col("amount")).alias("lost"))
+    parts = ["new_customers", "returning", "growing", "shrinking", "lost"]
+    per_month = (moves.unionByName(gone, allowMissingColumns=True).groupBy("month")
+                 .agg(*(F.sum(c).alias(c) for c in parts)))
+    totals = monthly.groupBy("month").agg(F.sum("amount").alias("sales"),
+                                          F.sum(F.when(F.col("customer_id").isNull(), F.col("amount"))).alias("guest"))
+    span = monthly.agg(F.min("month").alias("first"), F.max("month").alias("end")).where("first is not null")
+    calendar = span.select(F.explode(F.sequence("first", "end", F.expr("interval 1 month"))).alias("month"))
+    by_month = Window.orderBy("month")  # one row per calendar month
+    return (calendar.join(totals, "month", "left").join(per_month, "month", "left").fillna(0.0)
+            .select("month", F.lag("sales", 1, 0.0).over(by_month).alias("previous"), *parts,
+                    (F.col("guest") - F.lag("guest", 1, 0.0).over(by_month)).alias("guests"), "sales"))

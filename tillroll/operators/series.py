@@ -216,3 +216,27 @@ def standardize_features(split: DataFrame, features: Sequence[str] = tuple(FEATU
     scaled = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("z")) for c in features]))
     return (wide_scaled(split, features, keys, date).select(*keys, date, scaled.alias("kv"))
             .select(*keys, date, "kv.feature", "kv.z"))
+
+
+def sales_slumps(series: DataFrame, share: float = 0.85, weeks: int = 8, keys: Sequence[str] = KEYS,
+                 date: str = "day", value: str = "sales") -> DataFrame:
+    """Runs of days that sold less than ``share`` of what is usual for the weekday.
+
+    Usual is the median of the same weekday in the ``weeks`` weeks before.  Days without a
+    row do not end a run, other days that are not low do.  Returns one row per run: its
+    first and last day, low days, sales, usual_sales and missed, the difference.
+    """
+    keys = list(keys)
+    day_number = F.datediff(F.col(date), F.lit("1970-01-01").cast("date"))
+    same_weekday = Window.partitionBy(*keys, F.weekday(date)).orderBy(day_number).rangeBetween(-7 * weeks, -7)
+    before, n = F.col("_before"), F.size("_before")
+    median = (before[F.floor((n - 1) / 2).cast("int")] + before[F.floor(n / 2).cast("int")]) / 2
+    usual = (series.where(~F.isnan(value)).withColumn("_before", F.sort_array(F.collect_list(value).over(same_weekday)))
+             .withColumn("_usual", F.when(n > 0, median)))
+    short = share * F.col("_usual") - F.col(value)
+    low = F.coalesce((F.col("_usual") > 0) & (short > 1e-9 * F.col("_usual")), F.lit(False))
+    run = F.count_if(~F.col("_low")).over(_w(keys, date).rowsBetween(Window.unboundedPreceding, 0))
+    return (usual.withColumn("_low", low).withColumn("_run", run).where("_low").groupBy(*keys, "_run")
+            .agg(F.min(date).alias("first_day"), F.max(date).alias("last_day"), F.count("*").alias("days"),
+                 F.sum(value).alias("sales"), F.sum("_usual").alias("usual_sales"))
+            .withColumn("missed", F.col("usual_sales") - F.col("sales")).drop("_run"))

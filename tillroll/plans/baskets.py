@@ -1,11 +1,12 @@
-"""Jobs on what customers buy together and what they return, each with reference SQL."""
+"""Jobs on products: what is returned, bought together and offered next, and the catalogue."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import baskets, returns
+from tillroll.operators import baskets, catalogue, returns
 from tillroll.plans.lines import HAS_CUSTOMER_SQL, VALID_SALE_SQL
+from tillroll.session import shared_folder
 from tillroll.sources.tables import invoice_lines
 
 
@@ -92,3 +93,32 @@ SELECT customer_id, (row_number() OVER (PARTITION BY customer_id ORDER BY score
        stock_code, score
 FROM scores ANTI JOIN owned USING (customer_id, stock_code) WHERE score > 0 QUALIFY rank <= 5
 """
+
+
+def product_catalogue(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One clean record per product, written as a table under ``out_dir``."""
+    table = f"{out_dir or shared_folder(spark, 'catalogue')}/products"
+    catalogue.product_catalogue(invoice_lines(spark, base_dir)).write.parquet(table)
+    return spark.read.parquet(table)
+
+
+PRODUCT_CATALOGUE_SQL = f"""
+WITH forms AS (
+  SELECT stock_code, upper(trim(description, ' ')) AS form, count(*) AS n, count(DISTINCT description) AS spellings
+  FROM invoice_lines WHERE trim(description, ' ') <> '' GROUP BY 1, 2
+), names AS (
+  SELECT stock_code, first(form ORDER BY n DESC, form) AS description, count(*) AS descriptions,
+         sum(spellings)::BIGINT AS spellings FROM forms GROUP BY 1
+), prices AS (
+  SELECT stock_code, price, count(*) AS n FROM invoice_lines WHERE {VALID_SALE_SQL} GROUP BY 1, 2
+), usual AS (
+  SELECT stock_code, first(price ORDER BY n DESC, price DESC) AS usual_price FROM prices GROUP BY 1
+), sold AS (
+  SELECT stock_code, sum(quantity)::BIGINT AS units, min(invoice_ts) AS first_sold, max(invoice_ts) AS last_sold
+  FROM invoice_lines WHERE {VALID_SALE_SQL} GROUP BY 1
+)
+SELECT stock_code, description, coalesce(descriptions, 0) AS descriptions, coalesce(spellings, 0) AS spellings,
+       usual_price, coalesce(units, 0) AS units, first_sold, last_sold
+FROM (SELECT DISTINCT stock_code FROM invoice_lines) LEFT JOIN names USING (stock_code)
+  LEFT JOIN usual USING (stock_code) LEFT JOIN sold USING (stock_code)
+"""

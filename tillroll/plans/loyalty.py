@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import channels, customers, loyalty
-from tillroll.operators.cleaning import clean_segmentation_lines
+from tillroll.operators.cleaning import clean_sales_lines, clean_segmentation_lines
 from tillroll.plans.lines import HAS_CUSTOMER_SQL, VALID_SALE_SQL
 from tillroll.plans.segments import segment
 from tillroll.plans.uploads import ingest_shop_uploads
@@ -36,6 +36,46 @@ FROM sales JOIN sizes USING (cohort) GROUP BY cohort, month, cohort_size
 """
 
 
+def sales_bridge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Why sales rose or fell each month: new, returning, growing, shrinking and lost customers, guests."""
+    return loyalty.sales_bridge(clean_sales_lines(invoice_lines(spark, base_dir)))
+
+
+SALES_BRIDGE_SQL = f"""
+WITH sales AS (
+  SELECT CASE WHEN {HAS_CUSTOMER_SQL} THEN customer_id END AS customer, date_trunc('month', invoice_ts)::DATE AS month,
+         sum(CAST(quantity AS DOUBLE) * price) AS amount
+  FROM invoice_lines WHERE {VALID_SALE_SQL} GROUP BY 1, 2
+),
+months AS (
+  SELECT unnest(range(min(month), max(month) + INTERVAL 1 MONTH, INTERVAL 1 MONTH))::DATE AS month FROM sales
+),
+firsts AS (SELECT customer, min(month) AS first FROM sales WHERE customer IS NOT NULL GROUP BY 1),
+pairs AS (  -- every customer in every month, with the month before
+  SELECT m.month, first, coalesce(now.amount, 0) AS now, coalesce(ago.amount, 0) AS ago
+  FROM months m CROSS JOIN firsts f
+  LEFT JOIN sales now ON now.customer = f.customer AND now.month = m.month
+  LEFT JOIN sales ago ON ago.customer = f.customer AND ago.month = m.month - INTERVAL 1 MONTH
+),
+known AS (
+  SELECT month, sum(CASE WHEN first = month THEN now ELSE 0 END) AS new_customers,
+         sum(CASE WHEN first < month AND ago = 0 THEN now ELSE 0 END) AS came_back,
+         sum(CASE WHEN now > ago AND ago > 0 THEN now - ago ELSE 0 END) AS growing,
+         sum(CASE WHEN now < ago AND now > 0 THEN now - ago ELSE 0 END) AS shrinking,
+         sum(CASE WHEN now = 0 THEN -ago ELSE 0 END) AS lost
+  FROM pairs GROUP BY month
+),
+totals AS (
+  SELECT m.month, coalesce(sum(amount), 0) AS sales, coalesce(sum(amount) FILTER (customer IS NULL), 0) AS guest
+  FROM months m LEFT JOIN sales s ON s.month = m.month GROUP BY m.month
+)
+SELECT month, lag(sales, 1, 0) OVER w AS previous, coalesce(new_customers, 0) AS new_customers,
+       coalesce(came_back, 0) AS "returning", coalesce(growing, 0) AS growing, coalesce(shrinking, 0) AS shrinking,
+       coalesce(lost, 0) AS lost, guest - lag(guest, 1, 0) OVER w AS guests, sales
+FROM totals LEFT JOIN known USING (month) WINDOW w AS (ORDER BY month)
+"""
+
+
 def segment_history(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
     """Every customer's segment at each month's end, by one segmentation that is saved and then applied.
 

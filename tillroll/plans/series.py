@@ -269,6 +269,29 @@ FROM compared GROUP BY 1, 2
 """
 
 
+def sales_slumps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spells in which a series sold clearly less than usual for the weekday, and what was missed."""
+    return series.sales_slumps(observed(spark, base_dir))
+
+
+SALES_SLUMPS_SQL = f"""
+WITH o AS (SELECT * FROM ({OBSERVED_SQL}) WHERE sales * 0 = 0),
+usual AS (
+  SELECT a.series_key, a.day, any_value(a.sales) AS sales, median(b.sales) AS usual
+  FROM o a LEFT JOIN o b ON a.series_key = b.series_key AND b.day IN (
+    a.day - 7, a.day - 14, a.day - 21, a.day - 28, a.day - 35, a.day - 42, a.day - 49, a.day - 56)
+  GROUP BY 1, 2
+),
+marked AS (SELECT *, coalesce(usual > 0 AND 0.85 * usual - sales > 1e-9 * usual, false) AS low FROM usual),
+runs AS (
+  SELECT *, count(*) FILTER (NOT low) OVER (PARTITION BY series_key ORDER BY day) AS run FROM marked
+)
+SELECT series_key, min(day) AS first_day, max(day) AS last_day, count(*) AS days, sum(sales) AS sales,
+       sum(usual) AS usual_sales, sum(usual) - sum(sales) AS missed
+FROM runs WHERE low GROUP BY series_key, run
+"""
+
+
 def growth_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Thirty-day outlook growing the fitted last test value by one percent a day."""
     line, dates, _ = _line_and_dates(spark, base_dir)
