@@ -80,3 +80,10 @@ def test_repeated_rows_are_vectors_of_their_own(spark):
     rows = [(1, [1.0, 2.0], 1), (1, [1.0, 2.0], 1), (2, [1.0, 2.01], 1)]
     found = V.near_vectors(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted(map(tuple, found)) == [(1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False)]
+
+
+@pytest.mark.parametrize("size", [2, 4, 8, 16, 64, 512])
+def test_fast_transform_equals_the_matrix(size):
+    matrix = np.array([[(-1) ** (i & j).bit_count() for i in range(size)] for j in range(size)]) / np.sqrt(size)
+    x = np.random.default_rng(size).normal(size=(5, size))
+    assert np.allclose(V.hadamard(x), x @ matrix)

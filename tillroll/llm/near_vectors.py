@@ -31,14 +31,25 @@ PART = 2048  # vectors of a bucket that are compared with one another at once
 
 
 def hadamard(x: np.ndarray) -> np.ndarray:
-    """Walsh-Hadamard transform of each row, whose length is a power of two."""
+    """Walsh-Hadamard transform of each row, whose length is a power of two.
+
+    Three of the transform's butterfly levels are one product with a small matrix; the
+    positions turn with each product and are back in order after the last one.
+    """
     n, size = x.shape
-    half = 1
-    while half < size:
-        pairs = x.reshape(n, size // (2 * half), 2, half)
-        x = np.stack([pairs[:, :, 0] + pairs[:, :, 1], pairs[:, :, 0] - pairs[:, :, 1]], axis=2)
-        half *= 2
-    return x.reshape(n, size) / np.sqrt(size)
+    left = size
+    while left > 1:
+        radix = min(8, left)
+        x = np.ascontiguousarray((x.reshape(-1, radix) @ _small(radix)).reshape(n, size // radix, radix).swapaxes(1, 2))
+        left //= radix
+    return x.reshape(n, size)
+
+
+@cache
+def _small(size: int) -> np.ndarray:
+    """The transform of up to eight values as a matrix."""
+    signs = [[(-1) ** (i & j).bit_count() for i in range(size)] for j in range(size)]
+    return np.array(signs) / np.sqrt(size)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -84,7 +95,7 @@ def buckets(unit: np.ndarray) -> np.ndarray:
     return np.concatenate(found, axis=1)
 
 
-def unit_vectors(column: pa.Array, values: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def unit_vectors(column: pa.Array, values: int = 1 << 16) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Row numbers and unit vectors of one length at a time, unusable vectors left out.
 
     Each part holds about ``values`` numbers.
