@@ -25,7 +25,8 @@ def test_each_stage_drops_what_it_should(spark, tmp_path):
 
 def test_stages_on_no_rows_and_odd_rows(spark, tmp_path):
     docs = spark.createDataFrame([(1, "the same words", None, 1), (1, "the same words", None, 1),
-                                  (None, "no id", "aa", 2), (2, "other things", "aa", 2), (3, None, "aa", 3), (4, "", "bb", 4)],
+                                  (None, "no id", "aa", 2), (2, "other things", "aa", 2), (3, None, "aa", 3),
+                                  (4, "", "bb", 4)],
                                  "doc_id long, text string, lang string, name int")
     (spark.createDataFrame([(1, None)], "item_id long, text string")
      .write.parquet(f"{tmp_path}/benchmark.parquet"))

@@ -32,7 +32,8 @@ def made_up(spark, seed, customers=60, days=500):
 def test_each_month_equals_a_fresh_count(spark):
     lines = made_up(spark, 1)
     # An invoice that goes on in a later month counts once.
-    again = spark.createDataFrame([("0-0", "1", "MUG", 2, dt.datetime(2024, 3, 31, 23, 59), 3.0, "0", "France")], SCHEMA)
+    again = spark.createDataFrame(
+        [("0-0", "1", "MUG", 2, dt.datetime(2024, 3, 31, 23, 59), 3.0, "0", "France")], SCHEMA)
     clean = clean_segmentation_lines(lines.unionByName(again))
     found = loyalty.monthly_rfm(clean).toPandas()
     months = sorted(found["month"].unique())

@@ -259,9 +259,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, dimensions: int = DIMENSIO
 
     An item of fewer than 8 words is found where exactly its words follow one another.
 
-    Null or empty texts, on either side, give no rows, and so do empty tables.  Items that repeat an item_id count as one, the
-    first by text.  Repeated documents give repeated rows.  Columns other than
-    doc_id and text, and item_id, text and answer, are not read.
+    Null or empty texts, on either side, give no rows, and so do empty tables.  Items
+    that repeat an item_id count as one, the first by text.  Repeated documents give
+    repeated rows.  Columns other than doc_id and text, and item_id, text and answer,
+    are not read.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")

@@ -158,7 +158,8 @@ def build_manifest(docs: DataFrame, received: str = "text", levels: int = BLOCK_
             .join(rounds[-1].select("tree", F.col("digest").alias("subroot")), "tree")
             .select("tree", F.lit(0).cast("long").alias("place"), "subroot", "proof"))
     return _folded(nodes, rounds, tops, levels).select(
-        F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id"), "leaf", "subroot", root.alias("root"), "proof", "folded_root",
+        F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id"), "leaf", "subroot",
+        root.alias("root"), "proof", "folded_root",
         (F.col("folded_root") == root).alias("verified"))
 
 
