@@ -5,6 +5,7 @@ import os
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tillroll.operators import comparison, forest, outlook, smoothing
@@ -97,3 +98,39 @@ def test_smoothing_weights_are_the_best_ones():
         around = [np.clip(np.linspace(w - 0.02, w + 0.02, 7), 0, 1) for w in weights]
         for grid in (np.array(list(product(*around))), np.array(list(product(np.linspace(0, 1, 11), repeat=3)))):
             assert smoothing._try(z, grid, (np.inf, None, None))[0] >= least * (1 - 1e-5)
+
+
+def test_forest_is_the_same_however_rows_are_partitioned(spark):
+    rng = np.random.default_rng(3)
+    x, z = rng.integers(0, 12, 600), rng.random(600)
+    data = [("s", i, float(x[i]), float(z[i]), float(x[i] // 4 * 10 + z[i]), "train" if i < 500 else "test")
+            for i in range(600)]
+    wide = spark.createDataFrame(data, "series_key string, day int, x double, z double, sales double, split string")
+    found = []
+    for parts in (1, 5):
+        model = forest.fit_forest(wide.repartition(parts, "day"), trees=6, depth=5, features=["x", "z"])
+        found.append(forest.forest_predict(wide, model, ["x", "z"]).orderBy("day").toPandas())
+    assert found[0].equals(found[1])
+    test = found[0][found[0].split == "test"]
+    assert (test.predicted - test.sales).abs().mean() < 1
+
+
+def test_forest_adds_up_every_row_of_its_samples():
+    rng = np.random.default_rng(4)
+    rows, size = 3 * forest.SUM_ROWS // 2, 3
+    model = forest.Forest(np.zeros((size, 15)), np.array([[0, 2, 0, 0]], np.uint8), np.array([[0, 7, 0, 0]], np.uint8),
+                          np.zeros((1, 4)), np.zeros((1, size)))
+    codes, share = rng.integers(0, 16, (size, rows)).astype(np.uint8), rng.integers(0, forest.UNIT + 1, rows)
+    key = rng.integers(0, 1 << 62, rows)
+    cuts = range(0, rows, forest.BLOCK_ROWS)
+    batch = pa.RecordBatch.from_pydict({
+        "codes": [codes[:, i:i + forest.BLOCK_ROWS].tobytes() for i in cuts],
+        "worth": [(share[i:i + forest.BLOCK_ROWS] + float(forest.ONE)).tobytes() for i in cuts],
+        "hash": [key[i:i + forest.BLOCK_ROWS].tobytes() for i in cuts]})
+    copies = forest.COPIES[forest.mix(key, 5 * 1_000_003).view(np.uint16)[::4]]
+    node = (codes[2] > 7).astype(int)
+    out = next(forest._add_up(model, 1, range(1), 5)(iter([batch])))
+    got = np.frombuffer(out["sums"][0].as_py()).reshape(2, size, 2, 16)
+    for f in range(size):
+        for sums, weight in zip(got[:, f], (copies, copies * share / forest.UNIT)):
+            assert (sums.ravel() == np.bincount(node * 16 + codes[f], weight, 32)).all()
