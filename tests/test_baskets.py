@@ -1,6 +1,7 @@
 """Returns, product pairs and offers on invoice lines made up for the test."""
 
 import datetime as dt
+import os
 import random
 from collections import Counter, defaultdict, deque
 
@@ -64,3 +65,16 @@ def test_offers_are_the_best_products_not_owned(spark):
     for block in (1, 10, 1_000):  # the blocks the products are cut into change nothing
         found = baskets.cross_sell_offers(lines, block_values=block).collect()
         assert {(r.customer_id, r["rank"], r.stock_code) for r in found} == expected
+
+
+def test_offers_keep_no_similarities_of_finished_blocks(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "checkpoint_dir", lambda _: "a folder", raising=False)
+    monkeypatch.setattr(baskets, "materialize", lambda df: df.localCheckpoint())
+    sent, send = [], type(spark.sparkContext).broadcast
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast",
+                        lambda context, value: sent.append(send(context, value)) or sent[-1])
+    lines = spark.createDataFrame(sales({"i1": ("a", ["1", "2", "3"]), "i2": ("b", ["1", "2"])}), SCHEMA)
+    found = baskets.cross_sell_offers(lines, block_values=3)
+    blocks = [b for b in sent if b._path]
+    assert len(blocks) == 3 and not any(os.path.exists(b._path) for b in blocks)
+    assert [(r.customer_id, r.stock_code) for r in found.collect()] == [("b", "3")]

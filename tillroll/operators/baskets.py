@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.expr import has_customer, valid_sale
 from tillroll.functions.ranking import global_positions
-from tillroll.session import materialize, shuffle_partitions
+from tillroll.session import checkpoint_dir, materialize, shuffle_partitions
 
 STRIP = 64  # products of an invoice whose pairs one row stands for
 PLACES = 9  # of a score; beyond them it depends on the order of addition
-BLOCK_VALUES = 4_000_000  # similarities that tasks hold at once (32 MB)
+BLOCK_VALUES = 1_000_000  # similarities that the driver and tasks hold at once (8 MB)
 
 
 def product_lines(lines: DataFrame) -> DataFrame:
@@ -95,7 +95,11 @@ def cross_sell_offers(lines: DataFrame, n: int = 5, block_values: int = BLOCK_VA
         either = pairs.unionAll(pairs.select("b", "a", "similarity")).where(inside).toPandas()  # one block
         alike = np.zeros((size, min(width, size - start)))
         alike[either["a"], either["b"] - start] = either["similarity"]
-        found = found.unionAll(owned.mapInArrow(_best(spark.sparkContext.broadcast(alike), start, n), found.schema))
+        shared = spark.sparkContext.broadcast(alike)
+        # Each block's offers are stored, so that its similarities can go before the next one's come.
+        found = found.unionAll(materialize(owned.mapInArrow(_best(shared, start, n), found.schema)))
+        if checkpoint_dir(spark):
+            shared.destroy()
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
             .join(products.select("product", "stock_code"), "product")
