@@ -1,6 +1,8 @@
 """K-means and silhouette checked against brute force on small built points."""
 
 import os
+import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -115,3 +117,21 @@ def test_export_round_trip_is_exact(spark, data_dir):
     for c in ("monetary", "frequency", "recency"):
         assert (back[c].to_numpy() == seg[c].to_numpy()).all()
     assert os.path.isdir(os.path.join(out, "summary"))
+
+
+def test_distances_are_summed_by_cluster_in_little_memory():
+    rng = np.random.default_rng(8)
+    points = pd.DataFrame(rng.normal(size=(70_000, 3)), columns=["x", "y", "z"])
+    points["k2"], points["k3"] = rng.integers(0, 2, 70_000), rng.integers(0, 3, 70_000)
+    sizes = {"k2": np.zeros(2), "k3": np.zeros(3)}
+    shared = SimpleNamespace(value=clustering._by_clusters(points, ["x", "y", "z"], sizes))
+    some = points.head(40).assign(_sums=[[] for _ in range(40)])
+    tracemalloc.start()
+    got = np.array(next(clustering._add_distances(shared, ["x", "y", "z"])(iter([some])))["_sums"].tolist())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    for i in (0, 39):
+        far = np.sqrt(((points[["x", "y", "z"]] - points.loc[i, ["x", "y", "z"]].astype(float)) ** 2).sum(axis=1))
+        want = [far[points[k] == c].sum() for k, n in (("k2", 2), ("k3", 3)) for c in range(n)]
+        assert np.allclose(got[i], want, rtol=1e-12)
+    assert peak < 4_000_000
