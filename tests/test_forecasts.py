@@ -134,3 +134,19 @@ def test_forest_adds_up_every_row_of_its_samples():
     for f in range(size):
         for sums, weight in zip(got[:, f], (copies, copies * share / forest.UNIT)):
             assert (sums.ravel() == np.bincount(node * 16 + codes[f], weight, 32)).all()
+
+
+def test_many_series_are_smoothed_together_as_if_alone(monkeypatch):
+    rng = np.random.default_rng(9)
+    series = [rng.normal(size=n).cumsum() / 20 + np.tile(rng.normal(size=7), 30)[:n] for n in (60, 200, 14, 120)]
+    alone = [smoothing.fit(z) for z in series]
+    rounds, errors = [], smoothing._errors
+    monkeypatch.setattr(smoothing, "_errors", lambda *a: rounds.append(1) or errors(*a))
+    for z in series:
+        smoothing.fit(z)
+    apart = len(rounds)
+    rounds.clear()
+    for got, want in zip(smoothing.fit_all(series), alone):
+        assert got[0] == pytest.approx(want[0], rel=1e-9) and (got[1] == want[1]).all()
+        assert np.allclose(np.hstack(got[2]), np.hstack(want[2]), atol=1e-8)
+    assert len(rounds) < 0.7 * apart
