@@ -28,3 +28,9 @@ def test_sample_does_not_depend_on_partitions(spark):
              for n in (1, 7)]
     assert draws[0] == draws[1] and len(draws[0]) == 400
     assert max(draws[0].count(r) for r in draws[0]) <= 3
+
+
+def test_rows_are_dealt_out_before_equal_ones_are_counted(spark):
+    rows = spark.range(1000).selectExpr("id % 700 as a", "string(id % 700) as b")
+    plan = sample_rows(rows, 10)._jdf.queryExecution().executedPlan().toString()
+    assert plan.rfind("Exchange hashpartitioning") > plan.rfind("HashAggregate") > 0

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.expr import join_null_safe
 from tillroll.functions.quantiles import exact_quantiles
+from tillroll.session import shuffle_partitions
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
@@ -141,9 +142,11 @@ def sample_rows(df: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
     Equal rows are counted and their copies numbered; the ``n`` smallest hashes of
     seed, row and copy win.  The same seed therefore gives the same rows however
     the table is split into files.  ``orderBy().limit()`` is a distributed top-k, so
-    only ``n`` rows per partition reach the final merge.
+    only ``n`` rows per partition reach the final merge.  Few rows are equal, so they are
+    dealt out before they are counted: no task holds all different rows of a large file.
     """
-    copies = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    dealt = df.repartition(shuffle_partitions(df.sparkSession), *df.columns)
+    copies = (dealt.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
               .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))))
     key = F.xxhash64(F.lit(seed), "_copy", *df.columns)
     return copies.orderBy(key, "_copy", *df.columns).limit(n).select(*df.columns)
