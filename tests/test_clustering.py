@@ -40,6 +40,24 @@ def test_kmeans_is_fixed_point_and_repeatable(spark):
     assert (a["cluster"].to_numpy() == b["cluster"].to_numpy()).all()
 
 
+def test_nearest_centroids_match_brute_force():
+    rng = np.random.default_rng(2)
+    x, centroids = rng.integers(0, 5, (500, 3)).astype(float), rng.integers(0, 5, (6, 3)).astype(float)
+    square = ((x[:, None] - centroids) ** 2).sum(2)
+    nearest, least = clustering._nearest(np.ascontiguousarray(x.T), centroids)
+    assert (nearest == square.argmin(1)).all() and (least == square.min(1)).all()
+
+
+def test_a_round_has_no_more_tasks_than_can_run_at_once(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 100)
+    try:
+        points = clustering.prepare_points(_points(spark)[0])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert points.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+
+
 def _brute_silhouette(x, lab):
     d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(2))
     out = np.zeros(len(x))
