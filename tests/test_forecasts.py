@@ -150,3 +150,22 @@ def test_many_series_are_smoothed_together_as_if_alone(monkeypatch):
         assert got[0] == pytest.approx(want[0], rel=1e-9) and (got[1] == want[1]).all()
         assert np.allclose(np.hstack(got[2]), np.hstack(want[2]), atol=1e-8)
     assert len(rounds) < 0.7 * apart
+
+
+def test_counting_one_child_of_each_node_is_enough():
+    rng = np.random.default_rng(5)
+    rows, size = 5000, 3
+    model = forest.Forest(np.zeros((size, 15)), rng.integers(0, size, (2, 8)).astype(np.uint8),
+                          rng.integers(4, 11, (2, 8)).astype(np.uint8), np.zeros((2, 8)), np.zeros((2, size)))
+    batch = pa.RecordBatch.from_pydict({
+        "codes": [rng.integers(0, 16, (size, rows)).astype(np.uint8).tobytes()],
+        "worth": [(rng.integers(0, forest.UNIT + 1, rows) + float(forest.ONE)).tobytes()],
+        "hash": [rng.integers(0, 1 << 62, rows).tobytes()]})
+
+    def counted(*more):
+        return [np.frombuffer(out["sums"][0].as_py()).reshape(2, size, -1, 16)
+                for out in forest._add_up(model, 2, range(2), 5, *more)(iter([batch]))]
+
+    smaller = np.array([[0, 1], [1, 0]], np.uint8)
+    for every, some, child in zip(counted(), counted(smaller), smaller):
+        assert (some == every[:, :, [child[0], 2 + child[1]]]).all()
