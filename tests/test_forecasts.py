@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tillroll.operators import comparison, forest, outlook, smoothing
+from tillroll.operators.series import observed
 from tillroll.plans import forecasts
 
 DAY = dt.date(2024, 1, 1)
@@ -169,3 +170,9 @@ def test_counting_one_child_of_each_node_is_enough():
     smaller = np.array([[0, 1], [1, 0]], np.uint8)
     for every, some, child in zip(counted(), counted(smaller), smaller):
         assert (some == every[:, :, [child[0], 2 + child[1]]]).all()
+
+
+def test_series_are_dealt_out_to_all_partitions(spark):
+    points = spark.createDataFrame([(f"s{i}", DAY, 1.0) for i in range(50)], "series_key string, day date, sales double")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert observed(points).rdd.getNumPartitions() == parts > 1
