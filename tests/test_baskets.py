@@ -57,6 +57,26 @@ def test_pairs_of_long_invoices_are_all_counted(spark, monkeypatch):
             for r in baskets.bought_together(lines).collect()} == pairs
 
 
+def test_lines_are_shuffled_once_and_only_by_invoice(spark, monkeypatch):
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    stored, store = [], baskets.materialize
+    monkeypatch.setattr(baskets, "materialize", lambda df: stored.append(plan(df)) or store(df))
+    pairs = baskets.bought_together(spark.createDataFrame(sales({"i1": ("a", ["1", "2", "3"])}), SCHEMA))
+    plans = "".join([*stored, plan(pairs)])
+    assert plans.count("hashpartitioning(invoice#") == 1 and "hashpartitioning(stock_code#" not in plans
+
+
+def test_pairs_of_odd_lines(spark):
+    lines = sales({None: ("a", ["1", "2", "2", None]), "i1": (None, ["2", "1", "1a", ""]), "i2": ("b", ["7"])})
+    found = baskets.bought_together(spark.createDataFrame(lines * 2, SCHEMA)).collect()
+    assert {tuple(r[:5]) for r in found} == {("1", "2", 2, 2, 2), ("1", "1a", 2, 1, 1), ("1a", "2", 1, 2, 1)}
+    assert {round(r.lift, 9) for r in found} == {1.5}
+    assert not baskets.bought_together(spark.createDataFrame([], SCHEMA)).collect()
+    assert not baskets.cross_sell_offers(spark.createDataFrame([], SCHEMA)).collect()
+
+
 def test_offers_are_the_best_products_not_owned(spark):
     bought = {"i1": ("a", ["1", "2", "3"]), "i2": ("b", ["1", "2"]), "i3": ("c", ["1"]), "i4": ("d", ["9"]),
               "i5": (None, ["2", "4"])}

bought_together: shuffle each invoice's products once

Symptom: bought_together shuffled 436 MB for 6 million invoice lines, which take 85 MB as Parquet.
Evidence: Lines were shuffled four times before pairs were counted: to drop repeats, by product to number them, and by invoice for the lists and for the total. Counted pairs were shuffled under two keys (225 MB).
Fix: Products are numbered first, from a scan of three columns, so lines are shuffled once, by invoice; a pair's key is one number. Products are cached, so Spark knows their size and broadcasts them only while they are small.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1342 -> 874 s, shuffle 5.35 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.43 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 537 -> 134 MB; at 6 GB of input CPU 6538 -> 3740 s, shuffle 24.50 -> 9.17 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 2.56 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 570 -> 302 MB; with hot keys, at 1 GB of input CPU 1292 -> 903 s, shuffle 5.37 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.43 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 537 -> 134 MB.

@@ -33,25 +33,36 @@ def product_lines(lines: DataFrame) -> DataFrame:
     return lines.where(valid_sale() & F.col("stock_code").rlike("^[0-9]"))
 
 
+def _kept(table: DataFrame) -> DataFrame:
+    """Cache a table of products, so that joins know its size and send it to all tasks only if it is small."""
+    table = table.persist()
+    table.count()
+    return table
+
+
 def _numbered(sold: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Products (stock_code, product, invoices) and the baskets' items (invoice, product)."""
-    items = materialize(sold.select("invoice", "stock_code").distinct())
-    products = materialize(global_positions(
-        items.groupBy("stock_code").agg(F.count("*").alias("invoices")), ["stock_code"], "product"))
-    return products, items.join(products.select("stock_code", "product"), "stock_code").select("invoice", "product")
+    """Products (stock_code, product, invoices) and baskets (invoice, items), the products' numbers in order."""
+    codes = _kept(global_positions(sold.select("stock_code").distinct(), ["stock_code"], "product"))
+    baskets = materialize(sold.join(codes, "stock_code").groupBy("invoice")
+                          .agg(F.sort_array(F.collect_set("product")).alias("items")))
+    invoices = baskets.select(F.explode("items").alias("product")).groupBy("product").agg(
+        F.count("*").alias("invoices"))
+    return _kept(codes.join(invoices, "product")), baskets
 
 
 def _pairs(sold: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Products, and each pair of them on the same invoice: a, b, invoices_both, similarity, lift."""
-    products, items = _numbered(sold)
-    baskets = items.groupBy("invoice").agg(F.sort_array(F.collect_list("product")).alias("items"))
+    products, baskets = _numbered(sold)
     strips = (baskets.where(F.size("items") > 1)
               .select("items", F.explode(F.sequence(F.lit(1), F.size("items"), F.lit(STRIP))).alias("first"))
               .repartition(shuffle_partitions(sold.sparkSession)))
+    n = products.count()
     both = (strips.select("items", "first", F.posexplode(F.slice("items", F.col("first"), F.lit(STRIP))))
             .select(F.col("col").alias("a"), F.explode(F.slice(
                 "items", F.col("first") + F.col("pos") + 1, F.size("items"))).alias("b"))
-            .groupBy("a", "b").agg(F.count("*").alias("invoices_both")))
+            .groupBy((F.col("a") * n + F.col("b")).alias("pair"))  # one number is a shorter key than two
+            .agg(F.count("*").alias("invoices_both"))
+            .select(F.expr(f"pair div {n}").alias("a"), (F.col("pair") % n).alias("b"), "invoices_both"))
     total = baskets.select(F.count("*")).scalar()
     size = F.col("invoices_a").cast("double") * F.col("invoices_b")
     for side in "ab":
