@@ -5,6 +5,8 @@ import os
 import random
 from collections import Counter, defaultdict, deque
 
+import pytest
+
 from tillroll.operators import baskets, returns
 
 SCHEMA = ("invoice string, stock_code string, quantity long, invoice_ts timestamp_ntz, price double, "
@@ -57,23 +59,43 @@ def test_pairs_of_long_invoices_are_all_counted(spark, monkeypatch):
             for r in baskets.bought_together(lines).collect()} == pairs
 
 
-def test_lines_are_shuffled_once_and_only_by_invoice(spark, monkeypatch):
-    def plan(df):
-        return df._jdf.queryExecution().executedPlan().toString()
+@pytest.fixture
+def stored(monkeypatch):
+    """Plans of the tables that a job stores on its way."""
+    plans, store = [], baskets.materialize
+    monkeypatch.setattr(baskets, "materialize", lambda df: plans.append(plan(df)) or store(df))
+    return plans
+
+
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
 
-    stored, store = [], baskets.materialize
-    monkeypatch.setattr(baskets, "materialize", lambda df: stored.append(plan(df)) or store(df))
+def test_lines_are_shuffled_once_and_only_by_invoice(spark, stored):
     pairs = baskets.bought_together(spark.createDataFrame(sales({"i1": ("a", ["1", "2", "3"])}), SCHEMA))
     plans = "".join([*stored, plan(pairs)])
     assert plans.count("hashpartitioning(invoice#") == 1 and "hashpartitioning(stock_code#" not in plans
 
 
+def test_what_customers_own_is_shuffled_once(spark, stored):
+    baskets.cross_sell_offers(spark.createDataFrame(sales({"i1": ("a", ["1", "2"]), "i2": ("b", ["1"])}), SCHEMA))
+    plans = "".join(stored)
+    assert plans.count("hashpartitioning(customer_id#") == 1 and "hashpartitioning(stock_code#" not in plans
+
+
 def test_pairs_of_odd_lines(spark):
     lines = sales({None: ("a", ["1", "2", "2", None]), "i1": (None, ["2", "1", "1a", ""]), "i2": ("b", ["7"])})
     found = baskets.bought_together(spark.createDataFrame(lines * 2, SCHEMA)).collect()
     assert {tuple(r[:5]) for r in found} == {("1", "2", 2, 2, 2), ("1", "1a", 2, 1, 1), ("1a", "2", 1, 2, 1)}
     assert {round(r.lift, 9) for r in found} == {1.5}
     assert not baskets.bought_together(spark.createDataFrame([], SCHEMA)).collect()
+
+
+def test_offers_from_odd_lines(spark):
+    lines = sales({None: ("a", ["1", "2", "2", None]), "i1": (None, ["2", "3"]), "i2": ("nan", ["1"]),
+                   "i3": ("", ["1"]), "i4": ("b", ["3", "", "POST"])})
+    found = baskets.cross_sell_offers(spark.createDataFrame(lines * 2, SCHEMA)).collect()
+    assert {tuple(r[:3]) for r in found} == {("a", 1, "3"), ("b", 1, "2")}
     assert not baskets.cross_sell_offers(spark.createDataFrame([], SCHEMA)).collect()
 
 

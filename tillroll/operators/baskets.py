cross_sell_offers: shuffle customers' lines once, and fetch similarities as Arrow

Symptom: cross_sell_offers shuffled 510 MB for 6 million invoice lines (85 MB as Parquet), and on 0.6 million lines it needed more than 1500 MB of driver memory.
Evidence: What a customer owns was shuffled twice, and pairs were counted at the higher cost that bought_together had until its last change. Each block of similarities came to the driver as Python rows, from two scans of all pairs.
Fix: What a customer owns is gathered in one shuffle, from products that are numbered already. A block comes as Arrow columns, from one scan of the pairs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2199 -> 1463 s, shuffle 6.09 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.65 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 537 -> 168 MB; at 6 GB of input CPU 10351 -> 8452 s, shuffle 28.12 -> 12.31 GB, spill 0.00 -> 0.00 GB, read 2.67 -> 3.89 GB, longest task 16 -> 23 s, peak JVM execution memory of a task 570 -> 302 MB; with hot keys, at 1 GB of input CPU 2024 -> 1807 s, shuffle 6.03 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.68 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 537 -> 168 MB.

@@ -96,17 +96,13 @@ def cross_sell_offers(lines: DataFrame, n: int = 5, block_values: int = BLOCK_VA
     products, pairs = _pairs(sold)
     pairs = materialize(pairs.select("a", "b", "similarity"))
     owned = materialize(
-        sold.where(has_customer()).select("customer_id", "stock_code").distinct().join(products, "stock_code")
-        .groupBy("customer_id").agg(F.collect_list("product").alias("owned")))  # a catalogue at most
+        sold.where(has_customer()).join(products, "stock_code")
+        .groupBy("customer_id").agg(F.collect_set("product").alias("owned")))  # a catalogue at most
     size = products.count()
     width = max(1, block_values // max(size, 1))
     found = spark.createDataFrame([], "customer_id string, product long, score double")
     for start in range(0, size, width):
-        inside = F.col("b").between(start, min(start + width, size) - 1)
-        either = pairs.unionAll(pairs.select("b", "a", "similarity")).where(inside).toPandas()  # one block
-        alike = np.zeros((size, min(width, size - start)))
-        alike[either["a"], either["b"] - start] = either["similarity"]
-        shared = spark.sparkContext.broadcast(alike)
+        shared = spark.sparkContext.broadcast(_block(pairs, size, start, min(start + width, size)))
         # Each block's offers are stored, so that its similarities can go before the next one's come.
         found = found.unionAll(materialize(owned.mapInArrow(_best(shared, start, n), found.schema)))
         if checkpoint_dir(spark):
@@ -117,6 +113,17 @@ def cross_sell_offers(lines: DataFrame, n: int = 5, block_values: int = BLOCK_VA
             .select("customer_id", "rank", "stock_code", "score"))
 
 
+def _block(pairs: DataFrame, size: int, start: int, stop: int) -> np.ndarray:
+    """Similarities of all products (rows) to those from ``start`` to before ``stop`` (columns)."""
+    inside = [F.col(side).between(start, stop - 1) for side in "ab"]
+    a, b, similarity = (c.to_numpy() for c in pairs.where(inside[0] | inside[1]).toArrow().columns)
+    alike = np.zeros((size, stop - start))
+    for row, column in ((a, b), (b, a)):
+        here = (column >= start) & (column < stop)
+        alike[row[here], column[here] - start] = similarity[here]
+    return alike
+
+
 def _best(shared, start: int, n: int):
     """Each customer's best offers among the products of one block."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
