@@ -36,6 +36,14 @@ def test_an_unreadable_date_stops_the_import(spark, tmp_path):
         read_transactions(spark, str(tmp_path)).collect()
 
 
+def test_a_date_is_parsed_once(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(HEADER + "1,1,A,1,,7,EIRE,85123A,4\r\n1,1,A,1,2/9/2024 7:30,7,EIRE,85123A,4\r\n",
+                                     newline="")
+    lines = read_transactions(spark, str(tmp_path))
+    assert lines._jdf.queryExecution().optimizedPlan().toString().count("try_cast(") == 1
+    assert [r.invoice_ts for r in lines.collect()] == [None, dt.datetime(2024, 2, 9, 7, 30)]
+
+
 def test_other_line_ends(spark, tmp_path):
     text = HEADER + '1,1,"two\nlines",1,2024-01-01 00:00:00,7,EIRE,85123A,"4"\r\n'
     (tmp_path / "a.csv").write_bytes(text.replace("\r\n", "\n").encode())
